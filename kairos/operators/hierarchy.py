@@ -94,65 +94,68 @@ def _with_parent(base: DataFrame, parents: DataFrame) -> DataFrame:
     return base.join(parents.select("unique_id", "parent_id"), "unique_id", "left")
 
 
-def bottom_up(base: DataFrame, bridge: DataFrame) -> DataFrame:
+def bottom_up(base: DataFrame, bridge: DataFrame, keys: list[str] = ["model"]) -> DataFrame:
     """reconciled(node) = sum of the base forecasts of the branches beneath it."""
     leaves = base.where(F.col("level") == "branch").select(
-        "model", F.col("unique_id").alias("bottom_id"), F.col("base").alias("_leaf"))
+        *keys, F.col("unique_id").alias("bottom_id"), F.col("base").alias("_leaf"))
     sums = (bridge.join(leaves, "bottom_id")
-            .groupBy("model", "unique_id").agg(F.sum("_leaf").alias("reconciled")))
-    return base.join(sums, ["model", "unique_id"], "left")
+            .groupBy(*keys, "unique_id").agg(F.sum("_leaf").alias("reconciled")))
+    return base.join(sums, [*keys, "unique_id"], "left")
 
 
-def _shares(base: DataFrame, parents: DataFrame) -> DataFrame:
+def _shares(base: DataFrame, parents: DataFrame, keys: list[str]) -> DataFrame:
     """Each node's share of its parent: base over the siblings' base sum, equal split at 0."""
     with_p = _with_parent(base, parents).where(F.col("parent_id").isNotNull())
-    sib = with_p.groupBy("model", "parent_id").agg(
+    sib = with_p.groupBy(*keys, "parent_id").agg(
         F.sum("base").alias("_sum"), F.count(F.lit(1)).alias("_k"))
-    return (with_p.join(sib, ["model", "parent_id"])
-            .select("model", "unique_id", "parent_id", "level",
+    return (with_p.join(sib, [*keys, "parent_id"])
+            .select(*keys, "unique_id", "parent_id", "level",
                     F.when(F.col("_sum") == 0, 1.0 / F.col("_k"))
                     .otherwise(F.col("base") / F.col("_sum")).alias("share")))
 
 
-def top_down(base: DataFrame, parents: DataFrame) -> DataFrame:
+def _split_down(shares: DataFrame, parent_rec: DataFrame, level: str, keys: list[str]) -> DataFrame:
+    parents = parent_rec.select(*keys, F.col("unique_id").alias("parent_id"), F.col("reconciled").alias("_parent"))
+    return (shares.where(F.col("level") == level).join(parents, [*keys, "parent_id"])
+            .select(*keys, "unique_id", (F.col("_parent") * F.col("share")).alias("reconciled")))
+
+
+def top_down(base: DataFrame, parents: DataFrame, keys: list[str] = ["model"]) -> DataFrame:
     """Split the total's base down the tree in proportion to the children's base forecasts."""
-    shares = _shares(base, parents)
-    total = base.where(F.col("level") == "total").select("model", F.col("base").alias("_top"))
-    region = (shares.where(F.col("level") == "region").join(total, "model")
-              .select("model", "unique_id", (F.col("_top") * F.col("share")).alias("reconciled")))
-    branch = (shares.where(F.col("level") == "branch")
-              .join(region.select("model", F.col("unique_id").alias("parent_id"),
-                                  F.col("reconciled").alias("_parent")), ["model", "parent_id"])
-              .select("model", "unique_id", (F.col("_parent") * F.col("share")).alias("reconciled")))
-    top = base.where(F.col("level") == "total").select("model", "unique_id", F.col("base").alias("reconciled"))
+    shares = _shares(base, parents, keys)
+    top = base.where(F.col("level") == "total").select(*keys, "unique_id", F.col("base").alias("reconciled"))
+    region = _split_down(shares, top, "region", keys)
+    branch = _split_down(shares, region, "branch", keys)
     rec = top.unionByName(region).unionByName(branch)
-    return base.join(rec, ["model", "unique_id"], "left")
+    return base.join(rec, [*keys, "unique_id"], "left")
 
 
-def middle_out(base: DataFrame, parents: DataFrame) -> DataFrame:
+def middle_out(base: DataFrame, parents: DataFrame, keys: list[str] = ["model"]) -> DataFrame:
     """Keep region forecasts, sum them to the total and split them down to branches."""
-    shares = _shares(base, parents)
-    region = base.where(F.col("level") == "region").select("model", "unique_id", F.col("base").alias("reconciled"))
-    total = (region.groupBy("model").agg(F.sum("reconciled").alias("reconciled"))
-             .join(base.where(F.col("level") == "total").select("model", "unique_id"), "model"))
-    branch = (shares.where(F.col("level") == "branch")
-              .join(region.select("model", F.col("unique_id").alias("parent_id"),
-                                  F.col("reconciled").alias("_parent")), ["model", "parent_id"])
-              .select("model", "unique_id", (F.col("_parent") * F.col("share")).alias("reconciled")))
-    rec = total.select("model", "unique_id", "reconciled").unionByName(region).unionByName(branch)
-    return base.join(rec, ["model", "unique_id"], "left")
-
-
-def reconcile(base: DataFrame, nodes: DataFrame, method: str) -> DataFrame:
-    """Reconciled forecasts ``(level, unique_id, model, base, reconciled)`` for one method."""
+    shares = _shares(base, parents, keys)
+    region = base.where(F.col("level") == "region").select(*keys, "unique_id", F.col("base").alias("reconciled"))
+    total = (region.groupBy(*keys).agg(F.sum("reconciled").alias("reconciled"))
+             .join(base.where(F.col("level") == "total").select(*keys, "unique_id"), keys))
+    branch = _split_down(shares, region, "branch", keys)
+    rec = total.select(*keys, "unique_id", "reconciled").unionByName(region).unionByName(branch)
+    return base.join(rec, [*keys, "unique_id"], "left")
+
+
+def reconcile(base: DataFrame, nodes: DataFrame, method: str, keys: list[str] = ["model"]) -> DataFrame:
+    """Reconciled forecasts ``(level, unique_id, keys..., base, reconciled)`` for one method.
+
+    ``keys`` are the columns a forecast is identified by besides the node,
+    such as the base model and, for forecasts that vary over the horizon,
+    the date.
+    """
     if method == "base":
         return base.withColumn("reconciled", F.col("base"))
     if method == "bottom_up":
-        return bottom_up(base, summing_bridge(nodes))
+        return bottom_up(base, summing_bridge(nodes), keys)
     if method == "top_down":
-        return top_down(base, node_parents(nodes))
+        return top_down(base, node_parents(nodes), keys)
     if method == "middle_out":
-        return middle_out(base, node_parents(nodes))
+        return middle_out(base, node_parents(nodes), keys)
     raise ValueError(f"unknown reconciliation method {method!r}")
 
 
