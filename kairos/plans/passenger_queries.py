@@ -162,13 +162,13 @@ FROM passengers, s
 """
 
 
-def feature_frame(df: DataFrame) -> DataFrame:
+def feature_frame(df: DataFrame, train: DataFrame | None = None) -> DataFrame:
     """Model-ready columns: imputed, encoded, with ``features`` (10 doubles) and ``label``.
 
-    Statistics come from the labelled rows: class median age, median fare
-    and the lowest mode of embarked.
+    Statistics (class median age, median fare, lowest mode of embarked)
+    come from ``train``, by default the labelled rows of ``df``.
     """
-    train = labelled(df)
+    train = labelled(df) if train is None else train
     class_age = train.groupBy("pclass").agg(F.median("age").alias("_class_age"))
     fare_median = train.agg(F.median("fare")).first()[0]
     mode = PR.lowest_mode(train, "embarked")
