@@ -133,3 +133,13 @@ def kde(df: DataFrame, cols: list[str], points: int = 500) -> DataFrame:
             .select("column_name", "point",
                     (F.col("lo") + F.col("point") * (F.col("hi") - F.col("lo")) / (points - 1)).alias("x"),
                     (F.col("_s") * norm / (F.col("n") * F.col("h"))).alias("density")))
+
+
+def stack_offsets(df: DataFrame, group: str, order: str, value: str, name: str = "offset") -> DataFrame:
+    """Add the base each row's bar starts at when rows of a group are stacked by ``order``.
+
+    The base is the sum of ``value`` over the earlier rows of the group, 0
+    for the first. Feed it pre-aggregated rows: the window holds one group.
+    """
+    earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    return df.withColumn(name, F.coalesce(F.sum(value).over(earlier), F.lit(0.0)))

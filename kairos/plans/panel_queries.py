@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kairos.operators import panel as P
+from kairos.operators.profile import stack_offsets
 from kairos.sources.tables import read_table
 
 HORIZON = 12
@@ -254,3 +255,27 @@ SELECT 'total' AS level, 1::BIGINT AS nodes, rows FROM r
 UNION ALL SELECT 'region', (SELECT count(DISTINCT region) FROM series_nodes), rows FROM r
 UNION ALL SELECT 'branch', (SELECT count(DISTINCT series_id) FROM series_nodes), rows FROM r
 """
+
+
+def stacked_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly region totals and the base each region's bar starts at in a stacked chart.
+
+    Regions stack in name order within a month; a region's offset is the
+    total of the regions before it. The sum runs per month over at most a
+    handful of pre-aggregated rows, so the window never sees raw points.
+    """
+    nodes = read_table(spark, data_dir, "series_nodes").select("series_id", "region")
+    totals = (load_panel(spark, data_dir).join(nodes, "series_id")
+              .groupBy("ds", "region").agg(F.sum("y").alias("y")))
+    return stack_offsets(totals, "ds", "region", "y")
+
+
+STACKED_OFFSETS_SQL = f"""
+WITH {CLEAN_PANEL_CTE},
+t AS (SELECT c.ds, n.region, sum(c.y) AS y
+      FROM clean c JOIN series_nodes n USING (series_id) GROUP BY c.ds, n.region)
+SELECT ds, region, y,
+       coalesce(sum(y) OVER (PARTITION BY ds ORDER BY region
+                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS "offset"
+FROM t
+"""

@@ -23,6 +23,7 @@ CASES = [
     (PQ.series_time_index, PQ.SERIES_TIME_INDEX_SQL),
     (PQ.series_summary_stats, PQ.SERIES_SUMMARY_STATS_SQL),
     (PQ.series_count_per_level, PQ.SERIES_COUNT_PER_LEVEL_SQL),
+    (PQ.stacked_offsets, PQ.STACKED_OFFSETS_SQL),
     (HQ.hierarchy_rollup, HQ.HIERARCHY_ROLLUP_SQL),
     (HQ.summing_matrix, HQ.SUMMING_MATRIX_SQL),
     (HQ.bottom_up_reconcile, HQ.BOTTOM_UP_RECONCILE_SQL),
@@ -36,3 +37,11 @@ CASES = [
 def test_matches_sql(spark, folder, query, sql):
     data_dir = os.path.join(data_root(), folder)
     assert_same_rows(query(spark, data_dir), duck(data_dir), sql)
+
+
+def test_stack_offsets_known_answer(spark):
+    from kairos.operators.profile import stack_offsets
+    rows = [("2024-01", "b", 150.0), ("2024-01", "a", 100.0), ("2024-02", "c", 7.0)]
+    df = spark.createDataFrame(rows, "ds string, region string, y double")
+    got = {(r["ds"], r["region"]): r["offset"] for r in stack_offsets(df, "ds", "region", "y").collect()}
+    assert got == {("2024-01", "a"): 0.0, ("2024-01", "b"): 100.0, ("2024-02", "c"): 0.0}
