@@ -3,7 +3,9 @@
 ``groupBy(key).applyInPandas`` shuffles the panel once by series and hands
 each task whole series; a series is bounded by its calendar, so no task
 ever holds more than one series at a time. Only the columns a model needs
-are selected before the shuffle. Every kernel failure is caught per
+are selected before the shuffle, and the shuffle has an explicit partition
+count (see ``by_series``) so that fitting, which is CPU-bound on few bytes,
+is spread over every core instead of being merged into a few tasks. Every kernel failure is caught per
 series and reported in a ``status`` column instead of failing the job.
 """
 
@@ -24,6 +26,20 @@ MONTHLY = "MS"
 DAILY = "D"
 
 
+def by_series(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition rows by series key into a fixed number of partitions.
+
+    A series is a few hundred bytes but a fit costs milliseconds to seconds,
+    so adaptive execution would coalesce the small shuffle blocks into a
+    handful of tasks and fit most series serially. A repartition with an
+    explicit count is left as it is, and the ``groupBy`` or ``cogroup`` on
+    the same key that follows reuses it without a second shuffle.
+    """
+    spark = df.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return df.repartition(n, *keys)
+
+
 def future_dates(last, h: int, freq: str) -> pd.DatetimeIndex:
     """The ``h`` calendar points strictly after ``last``."""
     last = pd.Timestamp(last)
@@ -71,7 +87,7 @@ def run_forecaster(panel: DataFrame, make: Callable[[], object], h: int = 12, fr
                              "yhat": model.predict(dates)})
 
     schema = f"{key} string, ds timestamp_ntz, model string, yhat double"
-    return panel.select(key, "ds", "y").groupBy(key).applyInPandas(one, schema)
+    return by_series(panel.select(key, "ds", "y"), key).groupBy(key).applyInPandas(one, schema)
 
 
 # ---------------------------------------------------------------- additive model
@@ -99,7 +115,7 @@ def additive_history_and_future(panel: DataFrame, h: int = 12, min_rows: int = 3
         yhat, lo, hi = AD.predict_additive(fit, dates, None, AD.series_seed(sid))
         return pd.DataFrame({"series_id": sid, "ds": dates, "yhat": yhat, "yhat_lower": lo, "yhat_upper": hi})
 
-    return panel.select(key, "ds", "y").groupBy(key).applyInPandas(one, ADDITIVE_SCHEMA)
+    return by_series(panel.select(key, "ds", "y"), key).groupBy(key).applyInPandas(one, ADDITIVE_SCHEMA)
 
 
 def regressor_matrix(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
@@ -135,8 +151,8 @@ def additive_with_regressors(history: DataFrame, future: DataFrame, regressors:
         except Exception:
             return out.assign(yhat=np.nan, yhat_lower=np.nan, yhat_upper=np.nan, status="failed")
 
-    return (_fresh(history.select(key, "ds", "y", *regressors)).groupBy(key)
-            .cogroup(_fresh(future.select(key, "ds", *regressors)).groupBy(key))
+    return (by_series(_fresh(history.select(key, "ds", "y", *regressors)), key).groupBy(key)
+            .cogroup(by_series(_fresh(future.select(key, "ds", *regressors)), key).groupBy(key))
             .applyInPandas(one, schema))
 
 
@@ -175,7 +191,7 @@ def auto_arima_forecasts(panel: DataFrame, m: int, h: int, freq: str = MONTHLY,
         except Exception:
             return out.assign(yhat=np.nan, status="failed")
 
-    return panel.select(key, "ds", "y").groupBy(key).applyInPandas(one, schema)
+    return by_series(panel.select(key, "ds", "y"), key).groupBy(key).applyInPandas(one, schema)
 
 
 def arimax_forecasts(history: DataFrame, future: DataFrame, regressors: list[str], m: int, h: int,
@@ -202,8 +218,8 @@ def arimax_forecasts(history: DataFrame, future: DataFrame, regressors: list[str
         except Exception:
             return out.assign(yhat=np.nan, status="failed")
 
-    return (_fresh(history.select(key, "ds", "y", *regressors)).groupBy(key)
-            .cogroup(_fresh(future.select(key, "ds", *regressors)).groupBy(key))
+    return (by_series(_fresh(history.select(key, "ds", "y", *regressors)), key).groupBy(key)
+            .cogroup(by_series(_fresh(future.select(key, "ds", *regressors)), key).groupBy(key))
             .applyInPandas(one, schema))
 
 
@@ -216,7 +232,7 @@ def stat_per_series(panel: DataFrame, fn: Callable[[pd.DataFrame], list[dict]],
         rows = fn(pdf.sort_values("ds"))
         return pd.DataFrame(rows, columns=names)
 
-    return panel.select(key, "ds", *cols).groupBy(key).applyInPandas(one, schema)
+    return by_series(panel.select(key, "ds", *cols), key).groupBy(key).applyInPandas(one, schema)
 
 
 def params_json(params: dict) -> str:

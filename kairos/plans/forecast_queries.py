@@ -21,7 +21,7 @@ from kairos.operators import tuning as TU
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, HORIZON, load_panel
 from kairos.plans.shipment_queries import daily_route_panel, load_shipments
 from kairos.plans.trial_queries import load_trials
-from kairos.session import scratch_path
+from kairos.session import materialise, scratch_path
 from kairos.sources.models import load_models, save_models
 from kairos.sources.tables import check_columns, read_table
 
@@ -38,8 +38,12 @@ def with_category_dummies(df: DataFrame) -> DataFrame:
 
 
 def regressor_frames(spark: SparkSession, data_dir: str):
-    """History with regressors and the 12-month horizon with planned (or last) values."""
-    panel = load_panel(spark, data_dir)
+    """History with regressors and the 12-month horizon with planned (or last) values.
+
+    Both frames branch off the clean panel, so it is written once instead of
+    being deduplicated again for each branch.
+    """
+    panel = materialise(load_panel(spark, data_dir), "clean-panel")
     plans = read_table(spark, data_dir, "planned_inputs")
     history = with_category_dummies(panel)
     future = with_category_dummies(P.complete_future_regressors(panel, plans, HORIZON))
@@ -95,7 +99,7 @@ def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regression on advertising, holidays and a time index with ARIMA errors, 12 months ahead."""
-    panel = load_panel(spark, data_dir)
+    panel = materialise(load_panel(spark, data_dir), "clean-panel")
     plans = read_table(spark, data_dir, "planned_inputs")
     index = P.time_index(panel, HORIZON)
     history = (panel.join(index.where(~F.col("is_future")), ["series_id", "ds"])

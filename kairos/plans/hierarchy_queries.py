@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from kairos.operators import hierarchy as H
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, load_panel
+from kairos.session import materialise
 from kairos.sources.tables import read_table
 
 TRAIN_END = "2025-01-01"
@@ -61,7 +62,9 @@ UNION ALL SELECT 'total', 'total', series_id FROM series_nodes
 def _reconciled(spark: SparkSession, data_dir: str, method: str,
                 models: tuple[str, ...] = ("Median",)) -> DataFrame:
     nodes = read_table(spark, data_dir, "series_nodes")
-    base = H.base_forecasts(load_rollup(spark, data_dir), TRAIN_END, models)
+    # One row per node and model, used by every step of the reconciliation:
+    # written once so the panel is scanned once.
+    base = materialise(H.base_forecasts(load_rollup(spark, data_dir), TRAIN_END, models), "base-forecasts")
     return H.over_horizon(H.reconcile(base, nodes, method), H.horizon_quarters(HORIZON_YEAR))
 
 
@@ -146,8 +149,10 @@ FROM base b LEFT JOIN rec r USING (unique_id), qs
 def evaluation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relative MSE per level, base model and reconciliation method."""
     nodes = read_table(spark, data_dir, "series_nodes")
-    rollup = load_rollup(spark, data_dir)
-    base = H.base_forecasts(rollup, TRAIN_END, ("Naive", "Median"))
+    # The roll-up and the base forecasts feed every method and the actuals;
+    # writing them once keeps the panel to a single scan.
+    rollup = materialise(load_rollup(spark, data_dir), "quarterly-rollup")
+    base = materialise(H.base_forecasts(rollup, TRAIN_END, ("Naive", "Median")), "base-forecasts")
     quarters = H.horizon_quarters(HORIZON_YEAR)
     parts = []
     for method in METHODS:

@@ -64,3 +64,17 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh, never-reused folder name under the shared checkpoint root."""
     return f"{checkpoint_root(spark)}/kairos/{name}-{uuid.uuid4().hex}"
+
+
+def materialise(df, name: str):
+    """Write ``df`` once under the shared checkpoint folder and read it back.
+
+    For an intermediate that feeds many branches of a plan: every branch
+    then scans the written table instead of recomputing its lineage (and
+    re-reading the raw inputs), the scan carries exact sizes for join
+    planning, and a lost executor recomputes from the table.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
