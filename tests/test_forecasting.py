@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 
@@ -127,3 +128,30 @@ def test_stat_queries_run(spark, sf_small):
     assert g and all(1 <= r["lag"] <= 12 for r in g)
     ks = Q.ks_normality_test(spark, sf_small).collect()
     assert all(0.0 <= r["p_value"] <= 1.0 for r in ks)
+
+
+def test_search_slices_do_not_change_trials(spark, sf_small):
+    from kairos.operators import panel as P
+    from kairos.operators import tuning as TU
+    train = P.drop_holdout(Q.load_panel(spark, sf_small), Q.HORIZON)
+    trials = TU.arima_trials()[:7]
+    cols = ["series_id", "trial", "model", "params", "score", "state"]
+    whole = TU.run_search(train, "arima", trials, per_task=len(trials)).toPandas()[cols]
+    sliced = TU.run_search(train, "arima", trials, per_task=3).toPandas()[cols]
+    key = ["series_id", "trial"]
+    whole, sliced = (d.sort_values(key).reset_index(drop=True) for d in (whole, sliced))
+    pd.testing.assert_frame_equal(whole, sliced)
+    for _, g in sliced.groupby("series_id"):
+        assert sorted(g["trial"]) == list(range(len(trials)))
+        assert list(g.sort_values("trial")["params"]) == [
+            json.dumps(t, sort_keys=True) for t in trials]
+
+
+def test_search_best_is_lowest_earliest(spark):
+    from kairos.operators import tuning as TU
+    rows = [("a", 0, "m", "p0", 2.0, "COMPLETE"), ("a", 1, "m", "p1", 1.0, "COMPLETE"),
+            ("a", 2, "m", "p2", 1.0, "COMPLETE"), ("b", 0, "m", "q0", float("inf"), "COMPLETE")]
+    df = spark.createDataFrame(rows, TU.TRIAL_SCHEMA)
+    got = {r["series_id"]: (r["best_params"], r["best_score"], r["trials"])
+           for r in TU.best_per_series(df).collect()}
+    assert got == {"a": ("p1", 1.0, 3), "b": ("q0", float("inf"), 1)}
