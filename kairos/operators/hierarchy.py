@@ -8,7 +8,7 @@ so nothing is ever materialised as a dense summing matrix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kairos.operators.panel import quarter_end
@@ -159,6 +159,57 @@ def reconcile(base: DataFrame, nodes: DataFrame, method: str, keys: list[str] =
     raise ValueError(f"unknown reconciliation method {method!r}")
 
 
+def reconcile_all(base: DataFrame, nodes: DataFrame, keys: list[str] = ["model"]) -> DataFrame:
+    """All four methods at once for the total > region > branch tree.
+
+    Returns ``(level, unique_id, keys..., base, method, reconciled)`` with
+    the same values as ``reconcile`` gives per method. Every reconciled
+    value is an expression over a node's own base and two small aggregates:
+    branch sums and counts per region, and region sums and counts per
+    model. The branch rows meet only those aggregates, so the largest table
+    is never shuffled more than once, whatever the number of methods.
+    """
+    level = F.col("level")
+    leaves = nodes.select(F.col("series_id").alias("unique_id"), F.col("region").alias("_region"))
+    branch = (base.where(level == "branch").join(leaves, "unique_id")
+              .select(*keys, "unique_id", "_region", F.col("base").alias("_b")))
+    region = base.where(level == "region").select(*keys, F.col("unique_id").alias("_region"),
+                                                  F.col("base").alias("_R"))
+    total = base.where(level == "total").select(*keys, F.col("base").alias("_T"))
+    per_region = branch.groupBy(*keys, "_region").agg(F.sum("_b").alias("_Sb"), F.count(F.lit(1)).alias("_kb"))
+    per_model = region.groupBy(*keys).agg(F.sum("_R").alias("_Sr"), F.count(F.lit(1)).alias("_kr"))
+    leaf_sum = branch.groupBy(*keys).agg(F.sum("_b").alias("_B"))
+
+    def share(own: str, total_col: str, count: str) -> F.Column:
+        return F.when(F.col(total_col) == 0, 1.0 / F.col(count)).otherwise(F.col(own) / F.col(total_col))
+
+    region_share = share("_R", "_Sr", "_kr")
+    branch_share = share("_b", "_Sb", "_kb")
+    rows = (
+        branch.join(per_region, [*keys, "_region"]).join(region, [*keys, "_region"], "left")
+        .join(per_model, keys, "left").join(total, keys, "left")
+        .select(F.lit("branch").alias("level"), "unique_id", *keys, F.col("_b").alias("base"),
+                F.col("_b").alias("bottom_up"),
+                (F.col("_T") * region_share * branch_share).alias("top_down"),
+                (F.col("_R") * branch_share).alias("middle_out"))
+        .unionByName(
+            region.join(per_region, [*keys, "_region"], "left").join(per_model, keys, "left")
+            .join(total, keys, "left")
+            .select(F.lit("region").alias("level"), F.col("_region").alias("unique_id"), *keys,
+                    F.col("_R").alias("base"), F.col("_Sb").alias("bottom_up"),
+                    (F.col("_T") * region_share).alias("top_down"), F.col("_R").alias("middle_out")))
+        .unionByName(
+            total.join(per_model, keys, "left").join(leaf_sum, keys, "left")
+            .select(F.lit("total").alias("level"), F.lit(TOTAL_ID).alias("unique_id"), *keys,
+                    F.col("_T").alias("base"), F.col("_B").alias("bottom_up"),
+                    F.col("_T").alias("top_down"), F.col("_Sr").alias("middle_out"))))
+    methods = F.explode(F.array(*[F.struct(F.lit(m).alias("method"), F.col(c).alias("reconciled"))
+                                  for m, c in [("base", "base"), ("bottom_up", "bottom_up"),
+                                               ("top_down", "top_down"), ("middle_out", "middle_out")]]))
+    return rows.select("level", "unique_id", *keys, "base", methods.alias("_m")).select(
+        "level", "unique_id", *keys, "base", "_m.method", "_m.reconciled")
+
+
 def over_horizon(rec: DataFrame, quarters: list[str]) -> DataFrame:
     """Repeats a constant forecast over the given quarter ends."""
     qs = F.array(*[F.lit(q).cast("timestamp_ntz") for q in quarters])
@@ -174,16 +225,17 @@ def level_scores(forecasts: DataFrame, actuals: DataFrame) -> DataFrame:
     node_mse = (forecasts.join(actuals.select("unique_id", "ds", "y"), ["unique_id", "ds"])
                 .groupBy("level", "unique_id", "model", "method")
                 .agg(F.avg((F.col("y") - F.col("yhat")) ** 2).alias("mse")))
-    per_level = node_mse.groupBy("level", "model", "method").agg(F.avg("mse").alias("score"))
-    overall = (node_mse.groupBy("model", "method").agg(F.avg("mse").alias("score"))
-               .withColumn("level", F.lit("overall")))
-    scores = per_level.unionByName(overall)
-    ref = (scores.where((F.col("model") == "Naive") & (F.col("method") == "base"))
-           .select("level", F.col("score").alias("_ref")))
-    return (scores.join(ref, "level", "left")
-            .select("level", "model", "method",
-                    F.when(F.col("_ref") == 0, F.lit(None).cast("double"))
-                    .otherwise(F.col("score") / F.col("_ref")).alias("relative_mse")))
+    # One aggregate gives both the per-level and the overall mean (level rolled up).
+    scores = (node_mse.rollup("model", "method", "level")
+              .agg(F.avg("mse").alias("score"), F.grouping_id().alias("_g"))
+              .where(F.col("_g") <= 1)
+              .withColumn("level", F.when(F.col("_g") == 1, F.lit("overall")).otherwise(F.col("level"))))
+    # Scores are a few dozen rows, so the Naive-base reference is a window over them.
+    ref = F.max(F.when((F.col("model") == "Naive") & (F.col("method") == "base"), F.col("score"))).over(
+        Window.partitionBy("level"))
+    return scores.select("level", "model", "method",
+                         F.when(ref == 0, F.lit(None).cast("double"))
+                         .otherwise(F.col("score") / ref).alias("relative_mse"))
 
 
 MODEL_ORDER = {"Naive": 0, "Median": 1, "AutoARIMA": 2}
@@ -197,11 +249,23 @@ def _order_expr(col: str, order: dict) -> F.Column:
     return expr
 
 
-def best_per_level(scores: DataFrame) -> DataFrame:
-    """Per level the (model, method) with the smallest non-null relative_mse, first in order on ties."""
-    ranked = scores.where(F.col("relative_mse").isNotNull()).withColumn(
-        "_k", F.struct("relative_mse", _order_expr("model", MODEL_ORDER).alias("m"),
-                       _order_expr("method", METHOD_ORDER).alias("t")))
-    return (ranked.groupBy("level")
-            .agg(F.min_by(F.struct("model", "method", "relative_mse"), "_k").alias("_b"))
-            .select("level", "_b.model", "_b.method", "_b.relative_mse"))
+TIE_TOLERANCE = 1e-9
+
+
+def best_per_level(scores: DataFrame, tolerance: float = TIE_TOLERANCE) -> DataFrame:
+    """Per level the (model, method) with the smallest non-null relative_mse, first in order on ties.
+
+    Scores within ``tolerance`` (relative) of the level's lowest count as
+    tied: methods that agree in exact arithmetic (a naive total summed
+    bottom-up, say) differ in the last bits depending on summation order,
+    which changes with partitioning, and that noise must not pick the winner.
+    """
+    ok = scores.where(F.col("relative_mse").isNotNull())
+    low = ok.groupBy("level").agg(F.min("relative_mse").alias("_min"))
+    close = (ok.join(low, "level")
+             .where(F.col("relative_mse") <= F.col("_min") + tolerance * F.abs(F.col("_min"))))
+    order = F.struct(_order_expr("model", MODEL_ORDER).alias("m"), _order_expr("method", METHOD_ORDER).alias("t"),
+                     F.col("relative_mse").alias("v"))
+    return (close.groupBy("level")
+            .agg(F.min_by(F.struct("model", "method", "relative_mse"), order).alias("_b"))
+            .select("level", "_b.model", "_b.method", "_b.relative_mse"))
\ No newline at end of file

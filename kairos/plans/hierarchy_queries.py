@@ -17,7 +17,6 @@ from kairos.sources.tables import read_table
 
 TRAIN_END = "2025-01-01"
 HORIZON_YEAR = 2025
-METHODS = ("base", "bottom_up", "top_down", "middle_out")
 
 
 def load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,14 +153,8 @@ def evaluation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = materialise(load_rollup(spark, data_dir), "quarterly-rollup")
     base = materialise(H.base_forecasts(rollup, TRAIN_END, ("Naive", "Median")), "base-forecasts")
     quarters = H.horizon_quarters(HORIZON_YEAR)
-    parts = []
-    for method in METHODS:
-        rec = H.over_horizon(H.reconcile(base, nodes, method), quarters)
-        parts.append(rec.select("level", "unique_id", "model", F.lit(method).alias("method"),
-                                "ds", F.col("reconciled").alias("yhat")))
-    forecasts = parts[0]
-    for p in parts[1:]:
-        forecasts = forecasts.unionByName(p)
+    forecasts = (H.over_horizon(H.reconcile_all(base, nodes), quarters)
+                 .select("level", "unique_id", "model", "method", "ds", F.col("reconciled").alias("yhat")))
     actuals = rollup.where(F.col("ds") >= F.lit(TRAIN_END).cast("timestamp_ntz"))
     return H.level_scores(forecasts, actuals)
 

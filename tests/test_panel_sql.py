@@ -45,3 +45,35 @@ def test_stack_offsets_known_answer(spark):
     df = spark.createDataFrame(rows, "ds string, region string, y double")
     got = {(r["ds"], r["region"]): r["offset"] for r in stack_offsets(df, "ds", "region", "y").collect()}
     assert got == {("2024-01", "a"): 0.0, ("2024-01", "b"): 100.0, ("2024-02", "c"): 0.0}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_single_pass_reconciliation_matches_each_method(spark, folder):
+    from pyspark.sql import functions as F
+    from kairos.operators import hierarchy as H
+    from kairos.sources.tables import read_table
+    data_dir = os.path.join(data_root(), folder)
+    nodes = read_table(spark, data_dir, "series_nodes")
+    base = H.base_forecasts(HQ.load_rollup(spark, data_dir), HQ.TRAIN_END, ("Naive", "Median"))
+    together = H.reconcile_all(base, nodes)
+    cols = ["level", "unique_id", "model", "base", "reconciled"]
+    for method in ("base", "bottom_up", "top_down", "middle_out"):
+        one = [tuple(r) for r in H.reconcile(base, nodes, method).select(*cols).collect()]
+        got = [tuple(r) for r in together.where(F.col("method") == method).select(*cols).collect()]
+        key = lambda r: (r[0], r[1], r[2])
+        one, got = sorted(one, key=key), sorted(got, key=key)
+        assert [key(r) for r in one] == [key(r) for r in got], method
+        for a, b in zip(one, got):
+            for x, y in zip(a[3:], b[3:]):
+                assert (x is None and y is None) or abs(x - y) <= 1e-9 * max(1.0, abs(x)), (method, a, b)
+
+
+def test_best_per_level_treats_float_noise_as_a_tie(spark):
+    from kairos.operators import hierarchy as H
+    rows = [("total", "Naive", "base", 1.0), ("total", "Naive", "bottom_up", 0.9999999999999968),
+            ("total", "Median", "base", 0.5), ("region", "Naive", "top_down", 0.9999999999999968),
+            ("region", "Naive", "base", 1.0), ("region", "Median", "middle_out", None),
+            ("branch", "Median", "top_down", 2.0), ("branch", "Median", "bottom_up", 2.5)]
+    df = spark.createDataFrame(rows, "level string, model string, method string, relative_mse double")
+    got = {r["level"]: (r["model"], r["method"]) for r in H.best_per_level(df).collect()}
+    assert got == {"total": ("Median", "base"), "region": ("Naive", "base"), "branch": ("Median", "top_down")}
