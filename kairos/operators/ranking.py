@@ -47,3 +47,21 @@ def group_sizes(df: DataFrame, group_cols: list[str], name: str = "group_size")
     sizes = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias(name))
     return df.join(sizes, group_cols)
 
+
+
+def top_k_in_groups(df: DataFrame, group_cols: list[str], order_cols: list[Column | str], k: int,
+                    name: str = "rank") -> DataFrame:
+    """The first ``k`` rows of each group by ``order_cols``, numbered 1..k in ``name``.
+
+    Two rounds keep a huge group out of any single task: rows are first
+    ranked within (group, input partition), which spreads a hot group over
+    as many tasks as it has partitions, and only the best ``k`` of each
+    survive; the second round ranks at most ``k`` rows per partition and
+    group. ``order_cols`` must make the order total.
+    """
+    local = df.withColumn("_part", F.spark_partition_id())
+    first = Window.partitionBy(*group_cols, "_part").orderBy(*order_cols)
+    kept = (local.withColumn("_local", F.row_number().over(first))
+            .where(F.col("_local") <= k).drop("_local", "_part"))
+    final = Window.partitionBy(*group_cols).orderBy(*order_cols)
+    return kept.withColumn(name, F.row_number().over(final)).where(F.col(name) <= k)
