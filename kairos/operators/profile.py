@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from kairos.operators.ranking import rank_in_groups
+
 
 def melt(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "value",
          cast: str = "double") -> DataFrame:
@@ -45,8 +47,10 @@ def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
     """Counts of each non-null value per column, rank 1 the most frequent, ties by value."""
     long = melt(df, cols, cast="string")
     counts = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
-    w = Window.partitionBy("column_name").orderBy(F.desc("count"), F.asc("value"))
-    return counts.withColumn("rank", F.row_number().over(w).cast("int"))
+    # A near-unique column has as many values as rows, so ranks are range-partitioned
+    # rather than computed in one window task per column.
+    ranked = rank_in_groups(counts, ["column_name"], [F.desc("count"), F.asc("value")], "_rank")
+    return ranked.withColumn("rank", F.col("_rank").cast("int")).drop("_rank")
 
 
 def modes(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
