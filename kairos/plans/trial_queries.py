@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kairos.sources.tables import read_table
 
@@ -121,11 +122,11 @@ def param_importance_scores(trials: DataFrame, bins: int = IMPORTANCE_BINS,
         F.count(F.lit(1)).alias("_nb"), F.avg("value").alias("_mb"))
     effects = per_bin.groupBy("study", "param").agg(
         F.sum(F.col("_nb") / F.col("_N") * (F.col("_mb") - F.col("_mean")) ** 2).alias("effect"))
-    totals = effects.groupBy("study").agg(F.sum("effect").alias("_total"))
-    return (effects.join(totals, "study")
-            .select("study", "param",
-                    F.when(F.col("_total") == 0, F.lit(None).cast("double"))
-                    .otherwise(F.col("effect") / F.col("_total")).alias("importance")))
+    # One row per study and parameter: the per-study total is a window over those few rows.
+    total = F.sum("effect").over(Window.partitionBy("study"))
+    return effects.select("study", "param",
+                          F.when(total == 0, F.lit(None).cast("double"))
+                          .otherwise(F.col("effect") / total).alias("importance"))
 
 
 def param_importance(spark: SparkSession, data_dir: str) -> DataFrame:
