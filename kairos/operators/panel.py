@@ -32,16 +32,19 @@ def quarter_end(ts: Column) -> Column:
     return F.last_day(F.add_months(first, 2)).cast("timestamp_ntz")
 
 
-def clean_panel(points: DataFrame, key: str = "series_id") -> DataFrame:
+def clean_panel(points: DataFrame, key: str = "series_id", keep: list[str] | None = None) -> DataFrame:
     """Usable observations: y present and not NaN, ds a month start, latest revision.
 
     Per ``(series_id, ds)`` the row with the latest ``recorded_at`` wins, then
-    the largest ``point_id``; exact repeats collapse. This is one hash
-    aggregate with partial aggregation, so a hot key is combined map-side.
+    the largest ``point_id``; exact repeats collapse. This is one aggregate
+    with partial aggregation, so a hot key (many copies of one point) is
+    combined map-side. ``keep`` names the columns carried besides the key
+    and ``ds`` (default: all); the winning row is picked as a whole, so
+    columns not kept are never read from the files.
     """
     good = points.where(
         F.col("y").isNotNull() & ~F.isnan("y") & (month_start(F.col("ds")) == F.col("ds")))
-    rest = [c for c in good.columns if c not in (key, "ds")]
+    rest = [c for c in good.columns if c not in (key, "ds")] if keep is None else list(keep)
     latest = good.groupBy(key, "ds").agg(
         F.max_by(F.struct(*rest), F.struct("recorded_at", "point_id")).alias("_r"))
     return latest.select(key, "ds", "_r.*")

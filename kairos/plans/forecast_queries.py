@@ -18,7 +18,7 @@ from kairos.models import stattests as ST
 from kairos.operators import forecasting as FC
 from kairos.operators import panel as P
 from kairos.operators import tuning as TU
-from kairos.plans.panel_queries import CLEAN_PANEL_CTE, HORIZON, load_panel
+from kairos.plans.panel_queries import CLEAN_PANEL_CTE, HORIZON, load_panel, load_values
 from kairos.plans.shipment_queries import daily_route_panel, load_shipments
 from kairos.plans.trial_queries import load_trials
 from kairos.session import materialise, scratch_path
@@ -54,7 +54,7 @@ def regressor_frames(spark: SparkSession, data_dir: str):
 
 def mean_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """A user-supplied forecaster run per series; here one that predicts the series mean."""
-    return FC.run_forecaster(load_panel(spark, data_dir), FC.MeanForecaster, HORIZON)
+    return FC.run_forecaster(load_values(spark, data_dir), FC.MeanForecaster, HORIZON)
 
 
 MEAN_MODEL_FORECAST_SQL = f"""
@@ -66,7 +66,7 @@ SELECT series_id, last_ds + to_months(h) AS ds, 'Mean' AS model, m AS yhat FROM
 
 def model_table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive models saved as versions v1 and v2 (doubled), v1 reloaded and used to forecast."""
-    last = P.last_rows(load_panel(spark, data_dir)).select("series_id", "last_ds", "last_y")
+    last = P.last_rows(load_values(spark, data_dir)).select("series_id", "last_ds", "last_y")
     path = scratch_path(spark, "models")
     save_models(last, path, "v1", {"model": "Naive"})
     save_models(last.withColumn("last_y", F.col("last_y") * 2), path, "v2", {"model": "Naive"})
@@ -83,7 +83,7 @@ SELECT series_id, 'v1' AS version, ds + to_months(h) AS ds, y AS yhat FROM pos,
 
 def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend plus yearly season per series: fitted history and 12 months ahead with 80% intervals."""
-    return FC.additive_history_and_future(load_panel(spark, data_dir), HORIZON)
+    return FC.additive_history_and_future(load_values(spark, data_dir), HORIZON)
 
 
 def additive_forecast_with_regressors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def additive_forecast_with_regressors(spark: SparkSession, data_dir: str) -> Dat
 
 def auto_arima_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Automatically chosen seasonal ARIMA per series, 12 months ahead."""
-    return FC.auto_arima_forecasts(load_panel(spark, data_dir), SEASON, HORIZON)
+    return FC.auto_arima_forecasts(load_values(spark, data_dir), SEASON, HORIZON)
 
 
 def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -114,7 +114,7 @@ def arimax_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def multi_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Naive and AutoARIMA forecasts for every series in one long table."""
-    panel = load_panel(spark, data_dir)
+    panel = load_values(spark, data_dir)
     naive = (P.future_months(P.last_rows(panel), HORIZON)
              .select("series_id", F.lit("Naive").alias("model"), "ds", F.col("last_y").alias("yhat")))
     arima = FC.auto_arima_forecasts(panel, SEASON, HORIZON).select("series_id", "model", "ds", "yhat")
@@ -127,7 +127,7 @@ def _search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         train = P.drop_holdout(history, HORIZON)
         trials = TU.run_search(train, "additive", TU.additive_trials(), REGRESSORS)
     else:
-        train = P.drop_holdout(load_panel(spark, data_dir), HORIZON)
+        train = P.drop_holdout(load_values(spark, data_dir), HORIZON)
         trials = TU.run_search(train, "arima", TU.arima_trials())
     log = scratch_path(spark, f"{kind}-trial-log")
     trials.write.mode("append").parquet(log)
@@ -156,8 +156,8 @@ def winning_additive_params(trials: DataFrame) -> dict:
 def refit_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series refit with the log's winning additive setting; 12 months ahead."""
     settings = AD.AdditiveSettings().with_params(winning_additive_params(load_trials(spark, data_dir)))
-    both = FC.additive_history_and_future(load_panel(spark, data_dir), HORIZON, settings=settings)
-    last = load_panel(spark, data_dir).groupBy("series_id").agg(F.max("ds").alias("_last"))
+    both = FC.additive_history_and_future(load_values(spark, data_dir), HORIZON, settings=settings)
+    last = load_values(spark, data_dir).groupBy("series_id").agg(F.max("ds").alias("_last"))
     return both.join(last, "series_id").where(F.col("ds") > F.col("_last")).drop("_last")
 
 
@@ -180,7 +180,7 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
             return []
         return [{"series_id": pdf["series_id"].iloc[0], **ST.adf(pdf["y"].to_numpy(dtype=float))}]
 
-    return FC.stat_per_series(load_panel(spark, data_dir), one, schema, ["y"])
+    return FC.stat_per_series(load_values(spark, data_dir), one, schema, ["y"])
 
 
 def granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +201,8 @@ def granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
                          "reject_null": bool(p < 0.05) if not math.isnan(p) else None})
         return rows
 
-    return FC.stat_per_series(load_panel(spark, data_dir), one, schema, ["y", "advertisement_spend"])
+    return FC.stat_per_series(load_panel(spark, data_dir, keep=["y", "advertisement_spend"]), one, schema,
+                              ["y", "advertisement_spend"])
 
 
 def ks_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -212,7 +213,7 @@ def ks_normality_test(spark: SparkSession, data_dir: str) -> DataFrame:
         r = ST.ks_normal(pdf["y"].to_numpy(dtype=float))
         return [] if r is None else [{"series_id": pdf["series_id"].iloc[0], **r}]
 
-    return FC.stat_per_series(load_panel(spark, data_dir), one, schema, ["y"])
+    return FC.stat_per_series(load_values(spark, data_dir), one, schema, ["y"])
 
 
 # ---------------------------------------------------------------- ingest

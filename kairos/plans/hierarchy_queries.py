@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kairos.operators import hierarchy as H
-from kairos.plans.panel_queries import CLEAN_PANEL_CTE, load_panel
+from kairos.plans.panel_queries import CLEAN_PANEL_CTE, load_values
 from kairos.session import materialise
 from kairos.sources.tables import read_table
 
@@ -21,7 +21,7 @@ HORIZON_YEAR = 2025
 
 def load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = read_table(spark, data_dir, "series_nodes")
-    return H.quarterly_rollup(load_panel(spark, data_dir), nodes)
+    return H.quarterly_rollup(load_values(spark, data_dir), nodes)
 
 
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kairos.operators import panel as P
 from kairos.operators.profile import stack_offsets
@@ -18,8 +19,14 @@ from kairos.sources.tables import read_table
 HORIZON = 12
 
 
-def load_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    return P.clean_panel(read_table(spark, data_dir, "series_points"))
+def load_panel(spark: SparkSession, data_dir: str, keep: list[str] | None = None) -> DataFrame:
+    """The clean panel with the ``keep`` columns (default: values and every regressor)."""
+    return P.clean_panel(read_table(spark, data_dir, "series_points"), keep=keep)
+
+
+def load_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean panel as ``(series_id, ds, y)``: reads only the columns the values need."""
+    return load_panel(spark, data_dir, keep=["y"])
 
 
 # Clean panel as a SQL common table expression, shared by the SQL below.
@@ -41,7 +48,7 @@ pos AS (
 
 def naive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeat each series' last observed value over the next 12 months."""
-    last = P.last_rows(load_panel(spark, data_dir))
+    last = P.last_rows(load_values(spark, data_dir))
     return (P.future_months(last, HORIZON)
             .select("series_id", "ds", F.lit("Naive").alias("model"), F.col("last_y").alias("yhat")))
 
@@ -55,7 +62,7 @@ FROM pos, range(1, 13) t(h) WHERE p = n - 1
 
 def naive_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     """MSE, MAE and MAPE of the naive model on each series' last 12 rows."""
-    pos = P.with_positions(load_panel(spark, data_dir)).where(F.col("n") > HORIZON)
+    pos = P.with_positions(load_values(spark, data_dir)).where(F.col("n") > HORIZON)
     test = pos.where(F.col("pos_from_end") <= HORIZON).select("series_id", "ds", "y")
     anchor = pos.where(F.col("pos_from_end") == HORIZON + 1).select(
         "series_id", F.col("ds").alias("last_ds"), F.col("y").alias("yhat"))
@@ -80,17 +87,20 @@ FROM test JOIN fc USING (series_id, ds) GROUP BY series_id
 
 
 def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Actuals and naive predictions per series, labelled train, test or future."""
-    pos = P.with_positions(load_panel(spark, data_dir)).where(F.col("n") > HORIZON)
-    anchors = pos.groupBy("series_id").agg(
-        F.max(F.when(F.col("pos_from_end") == HORIZON + 1, F.col("y"))).alias("train_last"),
-        F.max_by("y", "ds").alias("last_y"), F.max("ds").alias("last_ds"))
-    hist = (pos.join(anchors, "series_id")
-            .select("series_id", "ds",
-                    F.when(F.col("pos_from_end") <= HORIZON, "test").otherwise("train").alias("segment"),
-                    "y",
-                    F.when(F.col("pos_from_end") <= HORIZON, F.col("train_last")).alias("yhat")))
-    fut = (P.future_months(anchors, HORIZON)
+    """Actuals and naive predictions per series, labelled train, test or future.
+
+    The naive anchor (last training value) is a window aggregate over the
+    same series partitioning as the row positions, and the future rows grow
+    from each series' last row, so the panel is shuffled once.
+    """
+    pos = P.with_positions(load_values(spark, data_dir)).where(F.col("n") > HORIZON)
+    train_last = F.max(F.when(F.col("pos_from_end") == HORIZON + 1, F.col("y"))).over(Window.partitionBy("series_id"))
+    is_test = F.col("pos_from_end") <= HORIZON
+    hist = pos.select("series_id", "ds", F.when(is_test, "test").otherwise("train").alias("segment"), "y",
+                      F.when(is_test, train_last).alias("yhat"))
+    last = pos.where(F.col("pos_from_end") == 1).select(
+        "series_id", F.col("ds").alias("last_ds"), F.col("y").alias("last_y"))
+    fut = (P.future_months(last, HORIZON)
            .select("series_id", "ds", F.lit("future").alias("segment"),
                    F.lit(None).cast("double").alias("y"), F.col("last_y").alias("yhat")))
     return hist.unionByName(fut)
@@ -111,7 +121,7 @@ SELECT series_id, last_ds + to_months(h), 'future', NULL::DOUBLE, last_y FROM a,
 
 def holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 12 rows of each series are 'test', earlier rows 'train'."""
-    return P.holdout_flags(load_panel(spark, data_dir), HORIZON).select("series_id", "ds", "y", "segment")
+    return P.holdout_flags(load_values(spark, data_dir), HORIZON).select("series_id", "ds", "y", "segment")
 
 
 HOLDOUT_SPLIT_SQL = f"""
@@ -122,7 +132,7 @@ SELECT series_id, ds, y, CASE WHEN p >= n - 12 THEN 'test' ELSE 'train' END AS s
 
 def expanding_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five expanding 12-month validation folds over each series' training part."""
-    train = P.drop_holdout(load_panel(spark, data_dir), HORIZON)
+    train = P.drop_holdout(load_values(spark, data_dir), HORIZON)
     return (P.expanding_folds(train, 12, 5)
             .select("series_id", F.col("fold").cast("int").alias("fold"), "ds", "y", "role"))
 
@@ -141,7 +151,7 @@ WHERE m > 60 AND q < m - (5 - k) * 12 + 12
 
 def future_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 12 month starts after each series' last month."""
-    last = P.last_rows(load_panel(spark, data_dir))
+    last = P.last_rows(load_values(spark, data_dir))
     return P.future_months(last, HORIZON).select("series_id", F.col("step").cast("int").alias("step"), "ds")
 
 
@@ -189,7 +199,7 @@ FROM pos WHERE p = n - 1
 
 def series_tail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last 12 observations of each series, pos 1 for the latest."""
-    pos = P.with_positions(load_panel(spark, data_dir))
+    pos = P.with_positions(load_values(spark, data_dir))
     return (pos.where(F.col("pos_from_end") <= HORIZON)
             .select("series_id", "ds", "y", F.col("pos_from_end").cast("int").alias("pos")))
 
@@ -202,7 +212,7 @@ SELECT series_id, ds, y, (n - p)::INTEGER AS pos FROM pos WHERE n - p <= 12
 
 def series_time_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A trend regressor: position in the series, continued over the horizon."""
-    return P.time_index(load_panel(spark, data_dir), HORIZON)
+    return P.time_index(load_values(spark, data_dir), HORIZON)
 
 
 SERIES_TIME_INDEX_SQL = f"""
@@ -215,7 +225,7 @@ SELECT series_id, ds + to_months(h), (n + h - 1)::INTEGER, true FROM pos, range(
 
 def series_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """n, mean, sample std, min and max of y per series, rounded half to even."""
-    return (load_panel(spark, data_dir).groupBy("series_id")
+    return (load_values(spark, data_dir).groupBy("series_id")
             .agg(F.count(F.lit(1)).alias("n"),
                  F.bround(F.avg("y"), 2).alias("mean"),
                  F.bround(F.stddev_samp("y"), 2).alias("std"),
@@ -234,7 +244,7 @@ FROM clean GROUP BY series_id
 def series_count_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nodes per hierarchy level and the panel rows that feed the hierarchy."""
     nodes = read_table(spark, data_dir, "series_nodes")
-    fed = (load_panel(spark, data_dir).join(nodes.select("series_id"), "series_id", "left_semi")
+    fed = (load_values(spark, data_dir).join(nodes.select("series_id"), "series_id", "left_semi")
            .select(F.lit(1).alias("_row"), F.lit(None).cast("string").alias("region"),
                    F.lit(None).cast("string").alias("series_id")))
     both = fed.unionByName(nodes.select(F.lit(0).alias("_row"), "region", "series_id"))
@@ -265,7 +275,7 @@ def stacked_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     handful of pre-aggregated rows, so the window never sees raw points.
     """
     nodes = read_table(spark, data_dir, "series_nodes").select("series_id", "region")
-    totals = (load_panel(spark, data_dir).join(nodes, "series_id")
+    totals = (load_values(spark, data_dir).join(nodes, "series_id")
               .groupBy("ds", "region").agg(F.sum("y").alias("y")))
     return stack_offsets(totals, "ds", "region", "y")
 
