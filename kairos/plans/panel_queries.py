@@ -289,3 +289,47 @@ SELECT ds, region, y,
                              ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0.0) AS "offset"
 FROM t
 """
+
+
+FOLDS = 5
+
+
+def naive_fold_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The naive model's error on each expanding validation fold of the training part.
+
+    The training part is each series without its last 12 rows; fold k
+    validates 12 rows from position ``m - (5 - k) * 12`` (``m`` training
+    rows) and its naive forecast is the value of the row just before. This
+    is the score every tuning trial has to beat on the same folds. The
+    forecast of a validation row is the nearest earlier fold anchor, a
+    running window over the series, so the panel is shuffled once and no
+    fold copies of the training rows are made.
+    """
+    train = P.with_positions(P.drop_holdout(load_values(spark, data_dir), HORIZON))
+    m, pos = F.col("n"), F.col("pos")
+    first_val = m - FOLDS * HORIZON
+    is_anchor = ((pos >= first_val - 1) & (pos <= m - HORIZON - 1)
+                 & (((pos - first_val + 1) % HORIZON) == 0))
+    before = Window.partitionBy("series_id").orderBy("ds").rowsBetween(Window.unboundedPreceding, -1)
+    scored = (train.where(m > FOLDS * HORIZON)
+              .withColumn("_anchor_y", F.last(F.when(is_anchor, F.col("y")), ignorenulls=True).over(before))
+              .withColumn("_anchor_ds", F.last(F.when(is_anchor, F.col("ds")), ignorenulls=True).over(before))
+              .where(pos >= first_val)
+              .withColumn("fold", F.floor((pos - first_val) / HORIZON).cast("int")))
+    err = F.col("y") - F.col("_anchor_y")
+    return (scored.groupBy("series_id", "fold")
+            .agg(F.max("_anchor_ds").alias("last_train_ds"), F.avg(err * err).alias("mse"),
+                 F.avg(F.abs(err)).alias("mae")))
+
+
+NAIVE_FOLD_SCORES_SQL = f"""
+WITH {CLEAN_PANEL_CTE},
+tr AS (SELECT series_id, ds, y, p, n - 12 AS m FROM pos WHERE p < n - 12),
+v AS (SELECT series_id, y, (p - (m - 60)) // 12 AS fold FROM tr WHERE m > 60 AND p >= m - 60),
+a AS (SELECT series_id, (p - (m - 61)) // 12 AS fold, ds AS last_train_ds, y AS anchor FROM tr
+      WHERE m > 60 AND p BETWEEN m - 61 AND m - 13 AND (p - (m - 61)) % 12 = 0)
+SELECT series_id, fold::INTEGER AS fold, last_train_ds,
+       avg((v.y - a.anchor) * (v.y - a.anchor)) AS mse, avg(abs(v.y - a.anchor)) AS mae
+FROM v JOIN a USING (series_id, fold)
+GROUP BY series_id, fold, last_train_ds
+"""

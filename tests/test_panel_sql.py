@@ -24,6 +24,7 @@ CASES = [
     (PQ.series_summary_stats, PQ.SERIES_SUMMARY_STATS_SQL),
     (PQ.series_count_per_level, PQ.SERIES_COUNT_PER_LEVEL_SQL),
     (PQ.stacked_offsets, PQ.STACKED_OFFSETS_SQL),
+    (PQ.naive_fold_scores, PQ.NAIVE_FOLD_SCORES_SQL),
     (HQ.hierarchy_rollup, HQ.HIERARCHY_ROLLUP_SQL),
     (HQ.summing_matrix, HQ.SUMMING_MATRIX_SQL),
     (HQ.bottom_up_reconcile, HQ.BOTTOM_UP_RECONCILE_SQL),
@@ -77,3 +78,18 @@ def test_best_per_level_treats_float_noise_as_a_tie(spark):
     df = spark.createDataFrame(rows, "level string, model string, method string, relative_mse double")
     got = {r["level"]: (r["model"], r["method"]) for r in H.best_per_level(df).collect()}
     assert got == {"total": ("Median", "base"), "region": ("Naive", "base"), "branch": ("Median", "top_down")}
+
+
+def test_naive_fold_scores_use_the_search_folds(spark, sf_small):
+    import numpy as np
+    from kairos.operators.tuning import expanding_fold_bounds
+    got = {(r["series_id"], r["fold"]): r["mse"] for r in PQ.naive_fold_scores(spark, sf_small).collect()}
+    panel = PQ.load_values(spark, sf_small).toPandas().sort_values(["series_id", "ds"])
+    want = {}
+    for sid, g in panel.groupby("series_id"):
+        y = g["y"].to_numpy()[:-PQ.HORIZON]
+        for k, (tr, va) in enumerate(expanding_fold_bounds(len(y))):
+            want[(sid, k)] = float(np.mean((y[tr:va] - y[tr - 1]) ** 2))
+    assert want and set(got) == set(want)
+    for key, v in want.items():
+        assert abs(got[key] - v) <= 1e-9 * max(1.0, abs(v)), key
