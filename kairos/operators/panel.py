@@ -157,3 +157,15 @@ def time_index(panel: DataFrame, horizon: int = 12, key: str = "series_id") -> D
            .select(key, "ds", (F.col("n") + F.col("step") - 1).cast("int").alias("t"),
                    F.lit(True).alias("is_future")))
     return hist.unionByName(fut)
+
+
+def forecast_metrics(aligned: DataFrame, keys: list[str], y: str = "y", yhat: str = "yhat") -> DataFrame:
+    """Rows scored, MSE, MAE and MAPE per key from forecasts aligned with actuals.
+
+    MAPE is a fraction whose denominator is at least machine epsilon, so a
+    zero actual gives a large but finite error instead of a division by zero.
+    """
+    err = F.col(y) - F.col(yhat)
+    return aligned.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"), F.avg(F.abs(err)).alias("mae"),
+        F.avg(F.abs(err) / F.greatest(F.abs(y), F.lit(MACHINE_EPS))).alias("mape"))

@@ -168,6 +168,30 @@ def route_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.select("unique_id", "ds", "yhat")
 
 
+ROUTE_HOLDOUT_DAYS = 28
+ROUTE_MIN_DAYS = 56
+
+
+def route_cost_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the weekly-season ARIMA forecasts each route's last 28 days of cost.
+
+    Each route's daily cost series loses its last 28 days, which are held
+    out; routes with at least 56 remaining days are fitted on those days,
+    forecast 28 days ahead and scored against the held-out days (MSE, MAE,
+    MAPE as a fraction, days scored), with the fit's status. The split panel
+    feeds both the fit and the scoring, so it is written once.
+    """
+    panel = daily_route_panel(load_shipments(spark, data_dir)).select("unique_id", "ds", "y")
+    split = materialise(P.holdout_flags(panel, ROUTE_HOLDOUT_DAYS, key="unique_id")
+                        .select("unique_id", "ds", "y", "segment"), "route-holdout")
+    train = split.where(F.col("segment") == "train").drop("segment")
+    test = split.where(F.col("segment") == "test").drop("segment")
+    fc = FC.auto_arima_forecasts(train, 7, ROUTE_HOLDOUT_DAYS, FC.DAILY, min_rows=ROUTE_MIN_DAYS, key="unique_id")
+    aligned = fc.join(test, ["unique_id", "ds"])
+    status = fc.groupBy("unique_id").agg(F.max("status").alias("status"))
+    return P.forecast_metrics(aligned, ["unique_id"]).join(status, "unique_id")
+
+
 # ---------------------------------------------------------------- tests per series
 
 def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -67,12 +67,7 @@ def naive_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
     anchor = pos.where(F.col("pos_from_end") == HORIZON + 1).select(
         "series_id", F.col("ds").alias("last_ds"), F.col("y").alias("yhat"))
     fc = P.future_months(anchor, HORIZON).select("series_id", "ds", "yhat")
-    err = F.col("y") - F.col("yhat")
-    return (test.join(fc, ["series_id", "ds"])
-            .groupBy("series_id")
-            .agg(F.count(F.lit(1)).alias("n"), F.avg(err * err).alias("mse"),
-                 F.avg(F.abs(err)).alias("mae"),
-                 F.avg(F.abs(err) / F.greatest(F.abs("y"), F.lit(P.MACHINE_EPS))).alias("mape")))
+    return P.forecast_metrics(test.join(fc, ["series_id", "ds"]), ["series_id"])
 
 
 NAIVE_HOLDOUT_EVALUATION_SQL = f"""

@@ -155,3 +155,24 @@ def test_search_best_is_lowest_earliest(spark):
     got = {r["series_id"]: (r["best_params"], r["best_score"], r["trials"])
            for r in TU.best_per_series(df).collect()}
     assert got == {"a": ("p1", 1.0, 3), "b": ("q0", float("inf"), 1)}
+
+
+def test_route_holdout_scores_match_a_direct_computation(spark, sf_small):
+    from kairos.plans.shipment_queries import daily_route_panel, load_shipments
+    got = {r["unique_id"]: r for r in Q.route_cost_holdout_evaluation(spark, sf_small).collect()}
+    panel = daily_route_panel(load_shipments(spark, sf_small)).toPandas().sort_values(["unique_id", "ds"])
+    want = {}
+    for rid, g in panel.groupby("unique_id"):
+        y = g["y"].to_numpy(dtype=float)
+        train, test = y[:-Q.ROUTE_HOLDOUT_DAYS], y[-Q.ROUTE_HOLDOUT_DAYS:]
+        if len(train) < Q.ROUTE_MIN_DAYS:
+            continue
+        yhat = AR.forecast(AR.auto_arima(train, m=7), Q.ROUTE_HOLDOUT_DAYS)[:len(test)]
+        err = test - yhat
+        want[rid] = (len(test), float(np.mean(err ** 2)), float(np.mean(np.abs(err))))
+    assert want and set(got) == set(want)
+    for rid, (n, mse, mae) in want.items():
+        r = got[rid]
+        assert r["n"] == n and r["status"] == "ok"
+        assert math.isclose(r["mse"], mse, rel_tol=1e-9, abs_tol=1e-9)
+        assert math.isclose(r["mae"], mae, rel_tol=1e-9, abs_tol=1e-9)
