@@ -69,3 +69,16 @@ def test_cross_validation_rows(spark, sf_small):
     assert set(rows) == {-1, 0, 1, 2}
     assert rows[-1]["n"] == sum(rows[k]["n"] for k in range(3))
     assert abs(rows[-1]["accuracy"] - np.mean([rows[k]["accuracy"] for k in range(3)])) < 1e-12
+
+
+def test_classifier_search_rows_and_ranges(spark, sf_small):
+    import json
+    rows = {r["model"]: r for r in Q.classifier_search_job(spark, sf_small).collect()}
+    assert set(rows) == {"logistic", "boosting"}
+    for r in rows.values():
+        assert 0.0 <= r["cv_accuracy"] <= 1.0 and 0.0 <= r["test_accuracy"] <= 1.0
+    lp = json.loads(rows["logistic"]["params"])
+    assert 1e-4 <= lp["C"] <= 100 and 500 <= lp["max_iter"] <= 2000 and lp["max_iter"] % 100 == 0
+    bp = json.loads(rows["boosting"]["params"])
+    assert 2 <= bp["num_leaves"] <= 100 and 0.001 <= bp["min_child_weight"] <= 0.1
+    assert 5 <= bp["min_child_samples"] <= 100
