@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from kairos.operators import hierarchy as H
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, load_values
@@ -167,3 +168,49 @@ def hierarchy_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 def best_method_per_level(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per level, the base model and method with the lowest relative MSE."""
     return H.best_per_level(evaluation_scores(spark, data_dir))
+
+
+def region_forecast_shares(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's share of the total in the base forecasts and in the held-out actuals.
+
+    Top-down reconciliation splits the total by these forecast proportions;
+    set beside each region's realised share of the horizon quarters they
+    show how far the split itself is off, per base model. Shares are
+    computed over the few region rows, so the windows below are tiny.
+    """
+    rollup = materialise(load_rollup(spark, data_dir), "quarterly-rollup")
+    region = F.col("level") == "region"
+    base = H.base_forecasts(rollup.where(region), TRAIN_END, ("Naive", "Median"))
+    forecast = base.select("model", F.col("unique_id").alias("region"), F.col("base").alias("_b"))
+    horizon = [F.lit(q).cast("timestamp_ntz") for q in H.horizon_quarters(HORIZON_YEAR)]
+    actual = (rollup.where(region & F.col("ds").isin(*horizon))
+              .groupBy(F.col("unique_id").alias("region")).agg(F.sum("y").alias("_a")))
+
+    def share(col: str, window: Window) -> F.Column:
+        total = F.sum(col).over(window)
+        return F.when(total == 0, F.lit(None).cast("double")).otherwise(F.col(col) / total)
+
+    fs = forecast.select("model", "region", share("_b", Window.partitionBy("model")).alias("forecast_share"))
+    acts = actual.select("region", share("_a", Window.partitionBy()).alias("actual_share"))
+    return (fs.join(acts, "region", "left")
+            .select("model", "region", "forecast_share", "actual_share",
+                    F.abs(F.col("forecast_share") - F.col("actual_share")).alias("share_error")))
+
+
+REGION_FORECAST_SHARES_SQL = f"""
+WITH {ROLLUP_CTE},
+tr AS (SELECT unique_id AS region, ds, y FROM roll WHERE level = 'region' AND ds < TIMESTAMP '2025-01-01'),
+base AS (SELECT 'Median' AS model, region, median(y) AS b FROM tr GROUP BY region
+         UNION ALL SELECT 'Naive', region, arg_max(y, ds) FROM tr GROUP BY region),
+fs AS (SELECT model, region,
+              CASE WHEN sum(b) OVER (PARTITION BY model) = 0 THEN NULL
+                   ELSE b / sum(b) OVER (PARTITION BY model) END AS forecast_share FROM base),
+act AS (SELECT unique_id AS region, sum(y) AS a FROM roll
+        WHERE level = 'region' AND ds IN (TIMESTAMP '2025-03-31', TIMESTAMP '2025-06-30',
+                                          TIMESTAMP '2025-09-30', TIMESTAMP '2025-12-31')
+        GROUP BY unique_id),
+acs AS (SELECT region, CASE WHEN sum(a) OVER () = 0 THEN NULL ELSE a / sum(a) OVER () END AS actual_share
+        FROM act)
+SELECT model, region, forecast_share, actual_share, abs(forecast_share - actual_share) AS share_error
+FROM fs LEFT JOIN acs USING (region)
+"""

@@ -30,6 +30,7 @@ CASES = [
     (HQ.bottom_up_reconcile, HQ.BOTTOM_UP_RECONCILE_SQL),
     (HQ.top_down_reconcile, HQ.TOP_DOWN_RECONCILE_SQL),
     (HQ.middle_out_reconcile, HQ.MIDDLE_OUT_RECONCILE_SQL),
+    (HQ.region_forecast_shares, HQ.REGION_FORECAST_SHARES_SQL),
 ]
 
 
