@@ -121,7 +121,8 @@ def multi_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive.unionByName(arima)
 
 
-def _search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+def _search_log(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    """Runs the per-series search and returns its trial log, appended under the shared root."""
     if kind == "additive":
         _, history, _ = regressor_frames(spark, data_dir)
         train = P.drop_holdout(history, HORIZON)
@@ -131,7 +132,11 @@ def _search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
         trials = TU.run_search(train, "arima", TU.arima_trials())
     log = scratch_path(spark, f"{kind}-trial-log")
     trials.write.mode("append").parquet(log)
-    return TU.best_per_series(spark.read.parquet(log))
+    return spark.read.parquet(log)
+
+
+def _search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
+    return TU.best_per_series(_search_log(spark, data_dir, kind))
 
 
 def additive_tuning_search(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -144,6 +149,24 @@ def arima_tuning_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search(spark, data_dir, "arima")
 
 
+def arima_search_log_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per series, how the ARIMA search went: trials, unusable trials and the spread of finite scores.
+
+    A trial is unusable when it failed or scored infinity (no forecast for
+    some validation month). A series whose trials are all unusable is one
+    the search cannot fit; its best score is then null here and infinite in
+    the search result. Reads the same trial log the search writes.
+    """
+    log = _search_log(spark, data_dir, "arima")
+    usable = (F.col("state") == "COMPLETE") & ~F.isnan("score") & (F.abs("score") != float("inf"))
+    finite = F.when(usable, F.col("score"))
+    return log.groupBy("series_id").agg(
+        F.count(F.lit(1)).cast("int").alias("trials"),
+        F.sum((~usable).cast("int")).cast("int").alias("unusable"),
+        F.min(finite).alias("best_score"), F.median(finite).alias("median_score"),
+        F.max(finite).alias("worst_score"))
+
+
 def winning_additive_params(trials: DataFrame) -> dict:
     """Parameters of the best finite COMPLETE additive trial of the whole log (one row)."""
     ok = ((F.col("model") == "additive") & (F.col("state") == "COMPLETE") & F.col("value").isNotNull()

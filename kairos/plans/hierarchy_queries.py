@@ -214,3 +214,67 @@ acs AS (SELECT region, CASE WHEN sum(a) OVER () = 0 THEN NULL ELSE a / sum(a) OV
 SELECT model, region, forecast_share, actual_share, abs(forecast_share - actual_share) AS share_error
 FROM fs LEFT JOIN acs USING (region)
 """
+
+
+# Scores per level, base model and method, shared by the two statements below.
+EVALUATION_CTE = f"""{ROLLUP_CTE},
+tr AS (SELECT level, unique_id, ds, y FROM roll WHERE ds < TIMESTAMP '2025-01-01'),
+base AS (SELECT level, unique_id, 'Median' AS model, median(y) AS b FROM tr GROUP BY level, unique_id
+         UNION ALL SELECT level, unique_id, 'Naive', arg_max(y, ds) FROM tr GROUP BY level, unique_id),
+par AS (SELECT series_id AS unique_id, region AS parent_id FROM series_nodes
+        UNION ALL SELECT DISTINCT region, 'total' FROM series_nodes),
+bp AS (SELECT b.*, p.parent_id FROM base b LEFT JOIN par p USING (unique_id)),
+sib AS (SELECT model, parent_id, sum(b) AS s, count(*) AS k FROM bp WHERE parent_id IS NOT NULL
+        GROUP BY model, parent_id),
+share AS (SELECT bp.*, CASE WHEN s = 0 THEN 1.0 / k ELSE b / s END AS share
+          FROM bp JOIN sib USING (model, parent_id)),
+bridge AS (SELECT series_id AS unique_id, series_id AS bottom_id FROM series_nodes
+           UNION ALL SELECT region, series_id FROM series_nodes
+           UNION ALL SELECT 'total', series_id FROM series_nodes),
+bu AS (SELECT b.model, br.unique_id, sum(b.b) AS r
+       FROM bridge br JOIN base b ON b.unique_id = br.bottom_id AND b.level = 'branch'
+       GROUP BY b.model, br.unique_id),
+top AS (SELECT model, b AS t FROM base WHERE level = 'total'),
+td_reg AS (SELECT s.model, s.unique_id, t.t * s.share AS r FROM share s JOIN top t USING (model)
+           WHERE s.level = 'region'),
+td_br AS (SELECT s.model, s.unique_id, g.r * s.share AS r
+          FROM share s JOIN td_reg g ON g.model = s.model AND g.unique_id = s.parent_id
+          WHERE s.level = 'branch'),
+td AS (SELECT model, 'total' AS unique_id, t AS r FROM top
+       UNION ALL SELECT * FROM td_reg UNION ALL SELECT * FROM td_br),
+mo_reg AS (SELECT model, unique_id, b AS r FROM base WHERE level = 'region'),
+mo_br AS (SELECT s.model, s.unique_id, g.r * s.share AS r
+          FROM share s JOIN mo_reg g ON g.model = s.model AND g.unique_id = s.parent_id
+          WHERE s.level = 'branch'),
+mo AS (SELECT model, 'total' AS unique_id, sum(r) AS r FROM mo_reg GROUP BY model
+       UNION ALL SELECT * FROM mo_reg UNION ALL SELECT * FROM mo_br),
+fc AS (SELECT level, unique_id, model, 'base' AS method, b AS yhat FROM base
+       UNION ALL SELECT b.level, b.unique_id, b.model, 'bottom_up', x.r FROM base b LEFT JOIN bu x USING (model, unique_id)
+       UNION ALL SELECT b.level, b.unique_id, b.model, 'top_down', x.r FROM base b LEFT JOIN td x USING (model, unique_id)
+       UNION ALL SELECT b.level, b.unique_id, b.model, 'middle_out', x.r FROM base b LEFT JOIN mo x USING (model, unique_id)),
+qs AS (SELECT unnest([TIMESTAMP '2025-03-31', TIMESTAMP '2025-06-30',
+                      TIMESTAMP '2025-09-30', TIMESTAMP '2025-12-31']) AS ds),
+node AS (SELECT f.level, f.unique_id, f.model, f.method, avg((a.y - f.yhat) * (a.y - f.yhat)) AS mse
+         FROM fc f CROSS JOIN qs JOIN roll a ON a.unique_id = f.unique_id AND a.ds = qs.ds
+         GROUP BY f.level, f.unique_id, f.model, f.method),
+lvl AS (SELECT level, model, method, avg(mse) AS score FROM node GROUP BY level, model, method
+        UNION ALL SELECT 'overall', model, method, avg(mse) FROM node GROUP BY model, method),
+ref AS (SELECT level, score AS r FROM lvl WHERE model = 'Naive' AND method = 'base'),
+scores AS (SELECT l.level, l.model, l.method, CASE WHEN f.r = 0 THEN NULL ELSE l.score / f.r END AS relative_mse
+           FROM lvl l LEFT JOIN ref f USING (level))"""
+
+HIERARCHY_EVALUATION_SQL = f"WITH {EVALUATION_CTE} SELECT level, model, method, relative_mse FROM scores"
+
+BEST_METHOD_PER_LEVEL_SQL = f"""
+WITH {EVALUATION_CTE},
+low AS (SELECT level, min(relative_mse) AS m FROM scores WHERE relative_mse IS NOT NULL GROUP BY level),
+close AS (SELECT s.*, row_number() OVER (
+            PARTITION BY s.level
+            ORDER BY CASE s.model WHEN 'Naive' THEN 0 WHEN 'Median' THEN 1 ELSE 2 END,
+                     CASE s.method WHEN 'base' THEN 0 WHEN 'bottom_up' THEN 1 WHEN 'top_down' THEN 2
+                                   WHEN 'middle_out' THEN 3 ELSE 4 END,
+                     s.relative_mse) AS k
+          FROM scores s JOIN low USING (level)
+          WHERE s.relative_mse <= low.m + 1e-9 * abs(low.m))
+SELECT level, model, method, relative_mse FROM close WHERE k = 1
+"""

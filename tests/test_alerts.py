@@ -8,7 +8,7 @@ import os
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_root
+from sqlcheck import data_root
 from kairos.plans import alert_queries as Q
 
 

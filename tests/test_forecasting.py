@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from sqlcheck import assert_same_rows, data_root, duck
 from kairos.models import additive as AD
 from kairos.models import arima as AR
 from kairos.models import stattests as ST
@@ -176,3 +176,17 @@ def test_route_holdout_scores_match_a_direct_computation(spark, sf_small):
         assert r["n"] == n and r["status"] == "ok"
         assert math.isclose(r["mse"], mse, rel_tol=1e-9, abs_tol=1e-9)
         assert math.isclose(r["mae"], mae, rel_tol=1e-9, abs_tol=1e-9)
+
+
+def test_arima_log_summary_agrees_with_the_search(spark, sf_small):
+    summary = {r["series_id"]: r for r in Q.arima_search_log_summary(spark, sf_small).collect()}
+    best = {r["series_id"]: r for r in Q.arima_tuning_search(spark, sf_small).collect()}
+    assert summary and set(summary) == set(best)
+    for sid, r in summary.items():
+        assert r["trials"] == best[sid]["trials"] == 50
+        assert 0 <= r["unusable"] <= r["trials"]
+        if r["unusable"] == r["trials"]:
+            assert r["best_score"] is None and math.isinf(best[sid]["best_score"])
+        else:
+            assert r["best_score"] <= r["median_score"] <= r["worst_score"]
+            assert math.isclose(r["best_score"], best[sid]["best_score"], rel_tol=1e-12)

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from sqlcheck import assert_same_rows, data_root, duck
 from kairos.plans import hierarchy_queries as HQ
 from kairos.plans import panel_queries as PQ
 
@@ -31,6 +31,8 @@ CASES = [
     (HQ.top_down_reconcile, HQ.TOP_DOWN_RECONCILE_SQL),
     (HQ.middle_out_reconcile, HQ.MIDDLE_OUT_RECONCILE_SQL),
     (HQ.region_forecast_shares, HQ.REGION_FORECAST_SHARES_SQL),
+    (HQ.hierarchy_evaluation, HQ.HIERARCHY_EVALUATION_SQL),
+    (HQ.best_method_per_level, HQ.BEST_METHOD_PER_LEVEL_SQL),
 ]
 
 

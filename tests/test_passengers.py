@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from sqlcheck import assert_same_rows, data_root, duck
 from kairos.plans import passenger_queries as Q
 
 CASES = [

@@ -7,7 +7,7 @@ import os
 import duckdb
 import pytest
 
-from conftest import assert_same_rows, data_root, duck
+from sqlcheck import assert_same_rows, data_root, duck
 from kairos.operators.relational import apply_edits
 from kairos.plans import post_queries as Q
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_root, duck
+from sqlcheck import assert_same_rows, data_root, duck
 from kairos.functions import text as TX
 from kairos.plans import shipment_queries as SQ
 from kairos.plans import stream_queries as ST
