@@ -39,9 +39,10 @@ def node_parents(nodes: DataFrame) -> DataFrame:
             .unionByName(regions.select(F.lit("region").alias("level"),
                                         F.col("region").alias("unique_id"),
                                         F.lit(TOTAL_ID).alias("parent_id")))
-            .unionByName(regions.limit(1).select(F.lit("total").alias("level"),
-                                                 F.lit(TOTAL_ID).alias("unique_id"),
-                                                 F.lit(None).cast("string").alias("parent_id"))))
+            # One total node whenever the tree has any region.
+            .unionByName(regions.agg(F.count(F.lit(1)).alias("_regions")).where(F.col("_regions") > 0)
+                         .select(F.lit("total").alias("level"), F.lit(TOTAL_ID).alias("unique_id"),
+                                 F.lit(None).cast("string").alias("parent_id"))))
 
 
 def quarterly_rollup(panel: DataFrame, nodes: DataFrame) -> DataFrame:
