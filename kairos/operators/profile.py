@@ -27,20 +27,23 @@ def melt(df: DataFrame, cols: list[str], name: str = "column_name", value: str =
 
 
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
-    """Count, mean, sample std, min, interpolated quartiles and max of each column."""
+    """Count, mean, sample std, min, interpolated quartiles and max of each column.
+
+    The moments are one aggregate over all columns; the quartiles are exact
+    and rank-based (``exact_quantiles``) over the long form, so no column's
+    distinct values are ever gathered in one task.
+    """
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
         aggs.append(F.struct(
             F.lit(c).alias("column_name"), F.count(x).alias("count"), F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"), F.min(x).alias("min"),
-            F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("_q"),
-            F.max(x).alias("max")).alias(c))
-    wide = df.agg(*aggs)
-    rows = wide.select(F.explode(F.array(*[F.col(c) for c in cols])).alias("_r")).select("_r.*")
-    return rows.select("column_name", "count", "mean", "std", "min",
-                       F.col("_q")[0].alias("p25"), F.col("_q")[1].alias("p50"),
-                       F.col("_q")[2].alias("p75"), "max")
+            F.stddev_samp(x).alias("std"), F.min(x).alias("min"), F.max(x).alias("max")).alias(c))
+    rows = df.agg(*aggs).select(F.explode(F.array(*[F.col(c) for c in cols])).alias("_r")).select("_r.*")
+    quartiles = exact_quantiles(melt(df, cols), "value", ["column_name"], [0.25, 0.5, 0.75],
+                                ["p25", "p50", "p75"])
+    return (rows.join(quartiles, "column_name", "left")
+            .select("column_name", "count", "mean", "std", "min", "p25", "p50", "p75", "max"))
 
 
 def value_counts(df: DataFrame, cols: list[str]) -> DataFrame:
@@ -147,3 +150,39 @@ def stack_offsets(df: DataFrame, group: str, order: str, value: str, name: str =
     """
     earlier = Window.partitionBy(group).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     return df.withColumn(name, F.coalesce(F.sum(value).over(earlier), F.lit(0.0)))
+
+
+def exact_quantiles(df: DataFrame, value: str, keys: list[str], probs: list[float],
+                    names: list[str]) -> DataFrame:
+    """Exact, linearly interpolated quantiles of ``value`` per group, one column per probability.
+
+    The built-in exact percentile keeps a histogram of every distinct value
+    of a group and merges it in one task. Here values are numbered 1..n in
+    their group by a range-partitioned rank instead, so a group is sorted
+    across many tasks; quantile p sits at 0-based position p * (n - 1),
+    between the values at its floor and ceiling, and only those rows are
+    aggregated (Spark's interpolation). Null values are ignored; groups are
+    formed by non-null keys, and a group without values gets no row.
+    """
+    present = F.col("_v").isNotNull()
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(present)
+    ranked = rank_in_groups(vals, keys, ["_v"], "_r")
+    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
+    targets = F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p"))
+                                  for i, p in enumerate(probs)]))
+    pos = (sizes.select(*keys, "_n", targets.alias("_t"))
+           .select(*keys, "_t._q", ((F.col("_n") - 1) * F.col("_t._p")).alias("_pos")))
+    pos = pos.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
+    need = pos.select(*keys, "_q", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_k"))
+    picked = (ranked.withColumn("_k", F.col("_r") - 1).join(need, [*keys, "_k"])
+              .join(pos, [*keys, "_q"]))
+    lo_v = F.max(F.when(F.col("_k") == F.col("_lo"), F.col("_v")))
+    hi_v = F.max(F.when(F.col("_k") == F.col("_hi"), F.col("_v")))
+    per_q = (picked.groupBy(*keys, "_q", "_pos", "_lo", "_hi").agg(lo_v.alias("_a"), hi_v.alias("_b"))
+             .withColumn("_x", F.when(F.col("_hi") == F.col("_lo"), F.col("_a"))
+                         .otherwise((F.col("_hi") - F.col("_pos")) * F.col("_a")
+                                    + (F.col("_pos") - F.col("_lo")) * F.col("_b"))))
+    wide = [F.max(F.when(F.col("_q") == i, F.col("_x"))).alias(n) for i, n in enumerate(names)]
+    return per_q.groupBy(*keys).agg(*wide)

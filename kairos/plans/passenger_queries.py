@@ -63,11 +63,17 @@ FROM g
 """
 
 
+def exact_median(df: DataFrame, col: str):
+    """The exact median of ``col`` over all rows (a driver-side scalar), computed by distributed ranks."""
+    row = PR.exact_quantiles(df, col, [], [0.5], ["m"]).first()
+    return row["m"] if row else None
+
+
 def _train_stats(df: DataFrame) -> dict:
     train = labelled(df)
-    row = train.agg(F.avg("age").alias("age_mean"), F.median("age").alias("age_median"),
-                    F.avg("fare").alias("fare_mean"), F.median("fare").alias("fare_median")).first()
-    stats = row.asDict()
+    stats = train.agg(F.avg("age").alias("age_mean"), F.avg("fare").alias("fare_mean")).first().asDict()
+    stats["age_median"] = exact_median(train, "age")
+    stats["fare_median"] = exact_median(train, "fare")
     stats["embarked_mode"] = PR.lowest_mode(train, "embarked")
     return stats
 
@@ -169,8 +175,8 @@ def feature_frame(df: DataFrame, train: DataFrame | None = None) -> DataFrame:
     come from ``train``, by default the labelled rows of ``df``.
     """
     train = labelled(df) if train is None else train
-    class_age = train.groupBy("pclass").agg(F.median("age").alias("_class_age"))
-    fare_median = train.agg(F.median("fare")).first()[0]
+    class_age = PR.exact_quantiles(train, "age", ["pclass"], [0.5], ["_class_age"])
+    fare_median = exact_median(train, "fare")
     mode = PR.lowest_mode(train, "embarked")
     titled = with_titles(df).join(class_age, "pclass", "left")
     filled, emb_cols, _ = one_hot_embarked(titled, mode, ["C", "Q", "S"])
@@ -287,7 +293,7 @@ FROM b
 def age_impute_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing ages filled with the exact median age of the passenger's class."""
     df = load_passengers(spark, data_dir)
-    med = df.groupBy("pclass").agg(F.median("age").alias("group_median"))
+    med = PR.exact_quantiles(df, "age", ["pclass"], [0.5], ["group_median"])
     return (df.join(med, "pclass", "left")
             .select("passenger_id", "pclass", F.coalesce("age", "group_median").alias("age_filled"),
                     "group_median"))
@@ -348,8 +354,10 @@ FROM g LEFT JOIN m USING (pclass)
 
 def fare_median_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact median fare and age per class, ignoring missing values."""
-    return load_passengers(spark, data_dir).groupBy("pclass").agg(
-        F.median("fare").alias("median_fare"), F.median("age").alias("median_age"))
+    df = load_passengers(spark, data_dir)
+    fare = PR.exact_quantiles(df, "fare", ["pclass"], [0.5], ["median_fare"])
+    age = PR.exact_quantiles(df, "age", ["pclass"], [0.5], ["median_age"])
+    return df.select("pclass").distinct().join(fare, "pclass", "left").join(age, "pclass", "left")
 
 
 FARE_MEDIAN_BY_CLASS_SQL = """

@@ -47,3 +47,22 @@ def test_rank_in_groups_matches_sort(spark):
     assert by_group == _brute(rows)
     for ids in by_group.values():
         assert len(ids) == len(set(ids))
+
+
+def test_exact_quantiles_match_the_builtin_percentile(spark):
+    from kairos.operators.profile import exact_quantiles
+    rnd = random.Random(3)
+    # A hot group with many repeated values, small groups with missing values, and a one-row group.
+    rows = [("hot", float(rnd.randint(0, 40))) for _ in range(2000)]
+    rows += [(f"g{j}", rnd.choice([None, rnd.random()])) for j in range(6) for _ in range(1 + 3 * j)]
+    rows.append(("one", 5.0))
+    df = spark.createDataFrame(rows, "grp string, v double").repartition(5)
+    probs, names = [0.25, 0.5, 0.75], ["p25", "p50", "p75"]
+    got = {r["grp"]: tuple(r[n] for n in names) for r in exact_quantiles(df, "v", ["grp"], probs, names).collect()}
+    q = F.percentile("v", F.array(*[F.lit(p) for p in probs]))
+    want = {r["grp"]: tuple(r["q"]) for r in df.groupBy("grp").agg(q.alias("q")).collect() if r["q"] is not None}
+    assert got.keys() == want.keys()
+    for g, vals in want.items():
+        assert all(abs(a - b) <= 1e-12 for a, b in zip(got[g], vals)), g
+    overall = exact_quantiles(df, "v", [], [0.5], ["m"]).first()["m"]
+    assert abs(overall - df.agg(F.median("v")).first()[0]) <= 1e-12
