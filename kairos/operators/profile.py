@@ -26,6 +26,25 @@ def melt(df: DataFrame, cols: list[str], name: str = "column_name", value: str =
     return df.select(pairs.alias("_p")).select(f"_p.{name}", f"_p.{value}").where(F.col(value).isNotNull())
 
 
+def strict_pivot(df: DataFrame, index: list[str], column: str, value: str, values: list) -> DataFrame:
+    """Long to wide with one column per listed ``values`` entry; two rows for one cell is an error.
+
+    One grouped aggregate with a pivot: each cell carries its row count next
+    to its value, and a count above one raises inside the query (on the
+    executors), so the check costs no extra pass and nothing is collected.
+    A cell with no row is null; the cell value may itself be null.
+    """
+    cells = df.groupBy(*index).pivot(column, values).agg(
+        F.count(F.lit(1)).alias("n"), F.first(F.col(value)).alias("v"))
+    out = []
+    for v in values:
+        n, x = F.col(f"`{v}_n`"), F.col(f"`{v}_v`")
+        msg = F.concat(F.lit(f"duplicate cell for {column}={v} at "),
+                       F.to_json(F.struct(*[F.col(k) for k in index])))
+        out.append(F.when(n > 1, F.raise_error(msg)).otherwise(x).alias(str(v)))
+    return cells.select(*index, *out)
+
+
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each column.
 
