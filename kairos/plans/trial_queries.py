@@ -103,23 +103,31 @@ def param_importance_scores(trials: DataFrame, bins: int = IMPORTANCE_BINS,
     sum to one per study.
     """
     done = trials.where((F.col("state") == "COMPLETE") & _finite(F.col("value")))
-    enough = (done.groupBy("study").agg(F.count(F.lit(1)).alias("_n"))
-              .where(F.col("_n") >= min_trials).select("study"))
-    long = (done.join(enough, "study", "left_semi")
-            .select("study", "trial_uid", "value",
-                    F.explode(F.from_json("params", "map<string,string>")).alias("param", "raw"))
-            .withColumn("num", F.expr("try_cast(raw AS double)")))
-    per_param = long.groupBy("study", "param").agg(
-        F.count(F.lit(1)).alias("_N"), F.avg("value").alias("_mean"),
+    # One map-side-combined aggregate per (study, parameter, raw value) carries all
+    # later steps: the log is read once, and a study holding most of the trials is
+    # spread over its parameter values instead of landing in one task. A trial
+    # without parameters still counts towards its study through ``_trials``.
+    cells = (done.select("study", "value",
+                         F.posexplode_outer(F.from_json("params", "map<string,string>"))
+                         .alias("_pos", "param", "raw"))
+             .groupBy("study", "param", "raw")
+             .agg(F.count(F.lit(1)).alias("_cnt"), F.sum("value").alias("_sum"),
+                  F.sum(F.coalesce(F.col("_pos"), F.lit(0)).eqNullSafe(0).cast("long")).alias("_trials"))
+             .withColumn("num", F.expr("try_cast(raw AS double)")))
+    enough = (cells.groupBy("study").agg(F.sum("_trials").alias("_t"))
+              .where(F.col("_t") >= min_trials).select("study"))
+    cells = cells.where(F.col("param").isNotNull()).join(enough, "study", "left_semi")
+    per_param = cells.groupBy("study", "param").agg(
+        F.sum("_cnt").alias("_N"), (F.sum("_sum") / F.sum("_cnt")).alias("_mean"),
         F.min("num").alias("_lo"), F.max("num").alias("_hi"),
         F.min(F.col("num").isNotNull()).alias("_numeric"))
     width = F.col("_hi") - F.col("_lo")
     num_bin = F.when(width == 0, F.lit(0)).otherwise(
         F.least(F.floor(bins * (F.col("num") - F.col("_lo")) / width), F.lit(bins - 1))).cast("string")
-    binned = (long.join(per_param, ["study", "param"])
+    binned = (cells.join(per_param, ["study", "param"])
               .withColumn("bin", F.when(F.col("_numeric"), num_bin).otherwise(F.col("raw"))))
     per_bin = binned.groupBy("study", "param", "bin", "_N", "_mean").agg(
-        F.count(F.lit(1)).alias("_nb"), F.avg("value").alias("_mb"))
+        F.sum("_cnt").alias("_nb"), (F.sum("_sum") / F.sum("_cnt")).alias("_mb"))
     effects = per_bin.groupBy("study", "param").agg(
         F.sum(F.col("_nb") / F.col("_N") * (F.col("_mb") - F.col("_mean")) ** 2).alias("effect"))
     # One row per study and parameter: the per-study total is a window over those few rows.
