@@ -79,8 +79,7 @@ def modes(df: DataFrame, col: str, keys: list[str]) -> DataFrame:
     """All tied most frequent values per group, sorted; ``mode`` is the lowest of them."""
     counts = (df.where(F.col(col).isNotNull()).groupBy(*keys, col)
               .agg(F.count(F.lit(1)).alias("_c")))
-    top = counts.groupBy(*keys).agg(F.max("_c").alias("count"),
-                                    F.max_by(F.col(col), F.struct(F.col("_c"), F.lit(0))).alias("_any"))
+    top = counts.groupBy(*keys).agg(F.max("_c").alias("count"))
     tied = (counts.join(top, keys).where(F.col("_c") == F.col("count"))
             .groupBy(*keys, "count").agg(F.array_sort(F.collect_list(col)).alias("modes")))
     groups = df.select(*keys).distinct()
