@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kairos.llm.common import materialise, only_columns
+from kairos.llm.common import materialise, row_identity, small_enough
 
 FEATURES = ("upper_share", "symbol_share", "mark_share", "digit_share", "other_share", "mean_word_chars",
             "same_as_previous", "repeated_pairs", "log_words")
@@ -49,8 +49,8 @@ def describe_text(text: str | None) -> list[float]:
 def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         rows = [describe_text(value.as_py()) for value in batch.column("text")]
-        yield pa.record_batch([batch.column("doc_id"), pa.array(rows, pa.list_(pa.float64()))],
-                              ["doc_id", "features"])
+        yield pa.record_batch([batch.column("doc_id"), batch.column("who"), pa.array(rows, pa.list_(pa.float64()))],
+                              ["doc_id", "who", "features"])
 
 
 def held_out(doc_id: Column) -> Column:
@@ -130,20 +130,34 @@ def _sample(features: DataFrame, limit: int) -> np.ndarray:
 
 
 def score_quality(docs: DataFrame, labels: DataFrame, max_positives: int = MAX_POSITIVES,
-                  max_unlabelled: int = MAX_UNLABELLED, threshold: float = THRESHOLD) -> DataFrame:
+                  max_unlabelled: int = MAX_UNLABELLED, threshold: float = THRESHOLD,
+                  keys: bool = False) -> DataFrame:
     """``doc_id``, ``held_out``, ``score`` and ``predicted`` for every row of ``docs``.
 
     Whole texts are described once and all rows are scored. The model is fitted on at most
     ``max_positives`` documents labelled 1 and ``max_unlabelled`` others, chosen by a hash of the id
     outside the held-out fifth. Labels, language and source are never inputs. An id with
     contradicting labels is not trusted. Null ids, null, empty and repeated texts are scored too.
+    ``keys`` adds the identity of the row as ``who``.
     """
-    texts = only_columns(docs, "doc_id", "text")
-    described = materialise(texts.mapInArrow(_describe, "doc_id bigint, features array<double>"), "text-features")
+    texts = docs.select("doc_id", row_identity(F.col("doc_id"), F.col("text")).alias("who"), "text")
+    described = materialise(texts.mapInArrow(
+        _describe, "doc_id bigint, who struct<doc:bigint,hash:bigint>, features array<double>"), "text-features")
     learn = described.where(~held_out(F.col("doc_id")))
-    trusted = only_columns(labels, "doc_id", "quality").groupBy("doc_id").agg(F.min("quality").alias("low")).where("low = 1")
+    trusted = labels.groupBy("doc_id").agg(F.min("quality").alias("low")).where("low = 1")
     model = fit_quality(_sample(learn.join(trusted, "doc_id", "left_semi"), max_positives),
                         _sample(learn, max_unlabelled))
-    return described.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
-                            model.score(F.col("features")).alias("score")).withColumn(
+    scored = described.select("doc_id", held_out(F.col("doc_id")).alias("held_out"),
+                              model.score(F.col("features")).alias("score"), "who").withColumn(
         "predicted", (F.col("score") >= threshold).cast("int"))
+    return scored.select("doc_id", "held_out", "score", "predicted", *["who"] * keys)
+
+
+def drop_poor(docs: DataFrame, labels: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """``docs`` without the rows that the classifier scores below ``threshold``; all columns stay."""
+    identity = row_identity(F.col("doc_id"), F.col("text"))
+    poor = materialise(score_quality(docs, labels, threshold=threshold, keys=True).where("predicted = 0")
+                       .select(F.col("who").alias("poor")).distinct(), "poor-documents")
+    side = F.broadcast(poor) if small_enough(poor, 32) else poor
+    rows = docs.select(F.struct("*").alias("doc"), identity.alias("who"))
+    return rows.join(side, F.col("who") == F.col("poor"), "left_anti").select("doc.*")
