@@ -27,7 +27,7 @@ from kairos.llm.hashing import BYTE, in_slices, mix, powers
 
 LENGTH = 400
 ORDER = 13
-UNIT_ENTRIES = 1 << 21
+UNIT_ENTRIES = 1 << 20
 BUCKET_ENTRIES = 1 << 21
 
 
