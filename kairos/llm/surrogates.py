@@ -31,7 +31,9 @@ SYLLABLES = {"latin": "ba co da fe gi ho ka li mo na pe ri so ta vu we",
 _TITLE = "|".join(t for titles in TITLES.values() for t in titles)
 KINDS = {
     "email": r"[\p{L}\p{N}._%+-]++@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}",
+    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|(?<![\d(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
+    "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
+    "key": r"(?<![\p{L}\p{N}])(?:AKIA|ghp_|sk-|pk-)[A-Za-z0-9_-]{16,}",
     "secret": r"(?<![\p{L}\p{N}])(?=[a-f]*\d)[0-9a-f]{32,64}(?![\p{L}\p{N}])",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
@@ -52,7 +54,7 @@ def _bare_name(surface: Column) -> Column:
 
 def _canonical(kind: Column, surface: Column) -> Column:
     """What all formats of one entity have in common."""
-    return (F.when(kind.isin("phone", "card"), F.regexp_replace(surface, r"\D", ""))
+    return (F.when(kind.isin("phone", "card", "number"), F.regexp_replace(surface, r"\D", ""))
             .when(kind == "name", F.lower(_bare_name(surface))).otherwise(F.lower(surface)))
 
 
@@ -90,6 +92,7 @@ def _propose(key: str, attempt: int) -> Column:
             .when(kind == "secret", F.substring(more, F.lit(1), F.length(value)))
             .when(kind == "address", F.concat_ws(".", *[octet(i) for i in range(4)]))
             .when(kind == "name", _name(value, F.col("gender"), stream))
+            .when(kind == "key", _letters(value, stream, F.lit(4)))
             .otherwise(_letters(value, stream, F.lit(1))))
 
 
@@ -122,16 +125,16 @@ def _in_format(kind: Column, surface: Column, surrogate: Column) -> Column:
                                  F.substring(acc["rest"], 2, 1000).alias("rest"))
     ).otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["rest"].alias("rest"))))["out"]
     title = F.regexp_extract(surface, rf"^(?:{_TITLE})\.? ", 0)
-    return (F.when(kind.isin("phone", "card"), filled).when(kind == "name", F.concat(title, surrogate))
-            .when(surface == F.upper(surface), F.when(kind == "email", F.upper(surrogate)).otherwise(surrogate))
+    return (F.when(kind.isin("phone", "card", "number"), filled).when(kind == "name", F.concat(title, surrogate))
+            .when(surface == F.upper(surface), F.when(kind.isin("email", "key"), F.upper(surrogate)).otherwise(surrogate))
             .otherwise(surrogate))
 
 
 def replace_entities(docs: DataFrame, key: str) -> DataFrame:
     """``docs`` with every detected entity in ``text`` replaced, plus the number of replacements.
 
-    Detected are e-mail and IP addresses, phone and card numbers, long hexadecimal secrets and names
-    after a title. All rows and columns stay; null and empty texts are unchanged; repeated rows get the
+    Detected are e-mail and IP addresses, phone, card and social security numbers, access keys, long
+    hexadecimal secrets, and names after a title. All rows and columns stay; null and empty texts are unchanged; repeated rows get the
     same result. The count is the last column, ``n_replaced``.
     """
     who = row_identity(F.col("doc_id"), F.col("text"))
