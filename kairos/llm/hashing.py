@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 
@@ -34,16 +34,20 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def in_slices(texts: list[bytes], limit: int = 2 << 20) -> Iterator[tuple[int, list[bytes]]]:
-    """Groups of texts of about ``limit`` bytes, with the number of the first; a longer text stands alone."""
-    start, size = 0, 0
+def in_slices(texts: Iterable[bytes], limit: int = 1 << 19) -> Iterator[tuple[int, list[bytes]]]:
+    """Groups of texts of about ``limit`` bytes, with the number of the first; a longer text stands alone.
+
+    Texts are taken one by one, so only one group is in memory.
+    """
+    start, part, size = 0, [], 0
     for i, text in enumerate(texts):
-        if size and size + len(text) > limit:
-            yield start, texts[start:i]
-            start, size = i, 0
+        if part and size + len(text) > limit:
+            yield start, part
+            start, part, size = i, [], 0
+        part.append(text)
         size += len(text)
-    if start < len(texts):
-        yield start, texts[start:]
+    if part:
+        yield start, part
 
 
 def word_hashes(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:

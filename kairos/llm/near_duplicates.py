@@ -26,7 +26,7 @@ THRESHOLD = 0.8
 TOLERANCE = 1e-7
 BANDS, ROWS = 48, 6
 STEP, STEPS = 16, 4
-BLOCK_BYTES = 8 << 20
+BLOCK_BYTES = 4 << 20
 
 _random = np.random.default_rng(5)
 _BAND_MUL = _random.integers(0, 1 << 31, BANDS * ROWS, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -52,7 +52,8 @@ def _bands(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordB
     for batch in batches:
         ids = batch.column("text_id").to_pylist()
         fresh = [i for i, t in enumerate(ids) if not (t in seen or seen.add(t))]
-        texts = [(batch.column("text")[i].as_py() or "").encode("utf-8", "replace") for i in fresh]
+        column = batch.column("text")
+        texts = ((column[i].as_py() or "").encode("utf-8", "replace") for i in fresh)
         for start, part in in_slices(texts):
             marks, of = shingles(part, width)
             if not len(marks):

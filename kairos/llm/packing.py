@@ -21,6 +21,7 @@ from kairos.llm.common import NON_SPACE, only_columns
 MAX_TOKENS = 2048
 BATCH_TOKENS = 16_384
 BUCKETS = 8
+ROWS_AT_ONCE = 500
 
 WORD = re.compile(NON_SPACE + "+")
 
@@ -79,7 +80,7 @@ class BatchFiller:
         context = TaskContext.get()
         part = context.partitionId() if context else 0
         dealt = [0] * len(self.boundaries)
-        for batch in batches:
+        for batch in (whole.slice(at, ROWS_AT_ONCE) for whole in batches for at in range(0, whole.num_rows, ROWS_AT_ONCE)):
             rows = []
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 for piece, (content, n) in enumerate(_pieces(text.as_py() or "", self.max_tokens)):

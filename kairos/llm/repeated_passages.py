@@ -28,7 +28,7 @@ from kairos.llm.hashing import BYTE, in_slices, mix, powers
 LENGTH = 400
 ORDER = 13
 UNIT_ENTRIES = 1 << 20
-BUCKET_ENTRIES = 1 << 21
+BUCKET_ENTRIES = 1 << 20
 
 
 def difference_cover(order: int) -> tuple[int, np.ndarray]:
@@ -104,7 +104,8 @@ class Dealer:
                 if text_id not in seen:
                     seen.add(text_id)
                     rows.append(i)
-            texts = [batch.column("text")[i].as_py().encode("utf-8", "replace") for i in rows]
+            column = batch.column("text")
+            texts = (column[i].as_py().encode("utf-8", "replace") for i in rows)
             for start, part in in_slices(texts):
                 raw, offset, at = np.frombuffer(b"".join(part), np.uint8), 0, []
                 for i, text in enumerate(part):
