@@ -40,7 +40,7 @@ KINDS = {
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
 }
 ENTITY = "|".join(f"(?:{pattern})" for pattern in KINDS.values())
-ATTEMPTS = 12
+ATTEMPTS = 20
 
 
 def _kind(surface: Column) -> Column:
@@ -135,8 +135,9 @@ def replace_entities(docs: DataFrame, key: str) -> DataFrame:
 
     Detected are e-mail and IP addresses, phone, card and social security numbers, access keys, long
     hexadecimal secrets, and names after a title. All rows and columns stay; null and empty texts are unchanged; repeated rows get the
-    same result. The count is the last column, ``n_replaced``.
+    same result. The count is the last column, ``n_replaced``, in place of any such column of the input.
     """
+    docs = docs.drop("n_replaced")
     who = row_identity(F.col("doc_id"), F.col("text"))
     found = docs.select(who.alias("who"), F.posexplode(F.regexp_extract_all("text", F.lit(ENTITY), F.lit(0)))
                         .alias("pos", "surface"))
