@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kairos.operators.ranking import rank_in_groups
+from kairos.operators.ranking import cumulate_in_groups, rank_in_groups
 
 
 def melt(df: DataFrame, cols: list[str], name: str = "column_name", value: str = "value",
@@ -175,32 +175,32 @@ def exact_quantiles(df: DataFrame, value: str, keys: list[str], probs: list[floa
     """Exact, linearly interpolated quantiles of ``value`` per group, one column per probability.
 
     The built-in exact percentile keeps a histogram of every distinct value
-    of a group and merges it in one task. Here values are numbered 1..n in
-    their group by a range-partitioned rank instead, so a group is sorted
-    across many tasks; quantile p sits at 0-based position p * (n - 1),
-    between the values at its floor and ceiling, and only those rows are
-    aggregated (Spark's interpolation). Null values are ignored; groups are
+    of a group and merges it in one task. Here equal values are counted
+    first, so a value that fills half a column is one row, and running counts
+    over the sorted values are spread over many tasks. Quantile p sits at
+    0-based position p * (n - 1), between the values at its floor and
+    ceiling (Spark's interpolation). Null values are ignored; groups are
     formed by non-null keys, and a group without values gets no row.
     """
     present = F.col("_v").isNotNull()
     for k in keys:
         present = present & F.col(k).isNotNull()
     vals = df.select(*keys, F.col(value).cast("double").alias("_v")).where(present)
-    ranked = rank_in_groups(vals, keys, ["_v"], "_r")
-    sizes = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    targets = F.explode(F.array(*[F.struct(F.lit(i).alias("_q"), F.lit(float(p)).alias("_p"))
-                                  for i, p in enumerate(probs)]))
-    pos = (sizes.select(*keys, "_n", targets.alias("_t"))
-           .select(*keys, "_t._q", ((F.col("_n") - 1) * F.col("_t._p")).alias("_pos")))
-    pos = pos.withColumn("_lo", F.floor("_pos")).withColumn("_hi", F.ceil("_pos"))
-    need = pos.select(*keys, "_q", F.explode(F.array_distinct(F.array("_lo", "_hi"))).alias("_k"))
-    picked = (ranked.withColumn("_k", F.col("_r") - 1).join(need, [*keys, "_k"])
-              .join(pos, [*keys, "_q"]))
-    lo_v = F.max(F.when(F.col("_k") == F.col("_lo"), F.col("_v")))
-    hi_v = F.max(F.when(F.col("_k") == F.col("_hi"), F.col("_v")))
-    per_q = (picked.groupBy(*keys, "_q", "_pos", "_lo", "_hi").agg(lo_v.alias("_a"), hi_v.alias("_b"))
-             .withColumn("_x", F.when(F.col("_hi") == F.col("_lo"), F.col("_a"))
-                         .otherwise((F.col("_hi") - F.col("_pos")) * F.col("_a")
-                                    + (F.col("_pos") - F.col("_lo")) * F.col("_b"))))
-    wide = [F.max(F.when(F.col("_q") == i, F.col("_x"))).alias(n) for i, n in enumerate(names)]
-    return per_q.groupBy(*keys).agg(*wide)
+    counts = vals.groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_c"))
+    placed = cumulate_in_groups(counts, keys, "_v", "_c", "_upto", "_n")
+
+    def value_at(position):
+        return F.max(F.when((position < F.col("_upto")) & (position >= F.col("_upto") - F.col("_c")), F.col("_v")))
+
+    picked = [F.max("_n").alias("_n")]
+    for i, p in enumerate(probs):
+        at = (F.col("_n") - 1) * F.lit(float(p))
+        picked += [value_at(F.floor(at)).alias(f"_a{i}"), value_at(F.ceil(at)).alias(f"_b{i}")]
+    found = placed.groupBy(*keys).agg(*picked)
+    out = []
+    for i, (p, name) in enumerate(zip(probs, names)):
+        at = (F.col("_n") - 1) * F.lit(float(p))
+        low, high = F.col(f"_a{i}"), F.col(f"_b{i}")
+        out.append(F.when(F.ceil(at) == F.floor(at), low)
+                   .otherwise((F.ceil(at) - at) * low + (at - F.floor(at)) * high).alias(name))
+    return found.where("_n is not null").select(*keys, *out)

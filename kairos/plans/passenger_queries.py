@@ -402,11 +402,11 @@ def csv_roundtrip(df: DataFrame, path: str, schema) -> DataFrame:
     """Write ``df`` as CSV with a header, then read the files back with ``schema``.
 
     Fields holding the separator, quotes or line breaks are quoted and
-    inner quotes doubled; null is an empty field. An empty string is written
-    quoted, but Spark's reader returns it as null, so only tables without
-    empty strings come back exactly.
+    inner quotes doubled. Null is written as ``\\N``, so an empty string stays
+    one, and blanks around a value are kept.
     """
-    common = {"header": "true", "quote": '"', "escape": '"', "nullValue": "", "encoding": "UTF-8"}
+    common = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "encoding": "UTF-8",
+              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
     df.write.mode("errorifexists").options(**common, emptyValue='""').csv(path)
     return (df.sparkSession.read.schema(schema)
             .options(**common, emptyValue="", multiLine="true").csv(path))

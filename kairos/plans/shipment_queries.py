@@ -23,9 +23,15 @@ CLUSTER_SEED = 7
 
 
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
-    """One row per shipment_id (rows sharing it are copies) with the route normalised."""
-    return (shipments.dropDuplicates(["shipment_id"])
-            .withColumn("route", TX.normalise_route(F.col("route"))))
+    """One row per shipment_id (rows sharing it are copies) with the route normalised.
+
+    Only the distinct spellings pass through Python; the rows get theirs by a join.
+    """
+    spellings = shipments.select(F.col("route").alias("_raw")).where(F.col("route").isNotNull()).distinct()
+    clean = spellings.withColumn("_clean", TX.normalise_route(F.col("_raw")))
+    rows = shipments.dropDuplicates(["shipment_id"])
+    return (rows.join(clean, F.col("route") == F.col("_raw"), "left")
+            .select(*[F.col("_clean").alias(c) if c == "route" else F.col(c) for c in shipments.columns]))
 
 
 def load_shipments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,9 +6,10 @@ once however often and however late it arrives: ``dropDuplicates`` on
 state lives on local disk and in checkpoints rather than on the heap).
 With no watermark nothing is evicted, which is exactly what "however late"
 asks for. Daily totals are a streaming aggregate in update mode; each
-micro-batch upserts the changed ``(ship_date, route)`` rows into a Parquet
-table, writing a new version per batch id so a replayed batch rewrites the
-same version instead of adding rows twice.
+micro-batch rewrites the totals of the dates it touches as a new version,
+named by the batch id. The newest version of a date holds its totals. A
+replayed batch starts from the versions before its own, so it writes the
+same rows again.
 """
 
 from __future__ import annotations
@@ -39,37 +40,45 @@ def daily_totals_stream(spark: SparkSession, source: str, glob: str | None = Non
         F.sum("cost").alias("cost"))
 
 
-def _latest_version(spark: SparkSession, table: str):
-    from py4j.protocol import Py4JJavaError
+def _versions(spark: SparkSession, table: str) -> list[int]:
+    """Complete versions of the table; none when its folder does not exist yet.
+
+    Any other storage error is raised: taking it for an empty table would lose all earlier totals.
+    """
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table)
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    try:
-        statuses = fs.listStatus(path)
-    except Py4JJavaError:
-        return None
-    done = [s.getPath().getName() for s in statuses
-            if s.getPath().getName().startswith("v=") and fs.exists(
-                jvm.org.apache.hadoop.fs.Path(s.getPath(), "_SUCCESS"))]
-    return max(done, key=lambda n: int(n[2:])) if done else None
+    if not fs.exists(path):
+        return []
+    names = [s.getPath().getName() for s in fs.listStatus(path)]
+    return sorted(int(n[2:]) for n in names if n.startswith("v=")
+                  and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{table}/{n}/_SUCCESS")))
 
 
-def read_totals(spark: SparkSession, table: str) -> DataFrame | None:
-    """The newest complete version of the upserted totals table."""
-    latest = _latest_version(spark, table)
-    if latest is None:
+def read_totals(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
+    """The newest totals of every date, or those known before version ``before``."""
+    versions = [v for v in _versions(spark, table) if before is None or v < before]
+    if not versions:
         return None
-    return spark.read.parquet(f"{table}/{latest}")
+    rows = spark.read.option("basePath", table).parquet(*[f"{table}/v={v:012d}" for v in versions])
+    newest = rows.groupBy("ship_date").agg(F.max("v").alias("v"))
+    same = F.col("r.ship_date").eqNullSafe(F.col("n.ship_date")) & (F.col("r.v") == F.col("n.v"))
+    return rows.alias("r").join(newest.alias("n"), same, "left_semi").drop("v")
 
 
 def _upsert(table: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        current = read_totals(spark, table)
-        changed = batch.select(*KEY, "shipments", "weight", "volume", "trucks", "cost")
-        merged = changed if current is None else \
-            current.join(changed.select(*KEY), KEY, "left_anti").unionByName(changed)
+        changed = batch.select(*KEY, "shipments", "weight", "volume", "trucks", "cost").persist()
+        merged, current = changed, read_totals(batch.sparkSession, table, before=batch_id)
+        if current is not None:
+            dates = changed.select(F.col("ship_date").alias("_date")).distinct()
+            touched = current.join(dates, F.col("ship_date").eqNullSafe(F.col("_date")), "left_semi")
+            routes = changed.select(F.col("ship_date").alias("_date"), F.col("route").alias("_route"))
+            rest = touched.join(routes, F.col("ship_date").eqNullSafe(F.col("_date"))
+                                & F.col("route").eqNullSafe(F.col("_route")), "left_anti")
+            merged = rest.unionByName(changed)
         merged.write.mode("overwrite").parquet(f"{table}/v={batch_id:012d}")
+        changed.unpersist()
     return write
 
 

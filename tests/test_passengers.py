@@ -105,10 +105,8 @@ def test_csv_roundtrip_odd_strings(spark, tmp_path):
     from kairos.sources.tables import SCHEMAS
     schema = SCHEMAS["passengers"]
     # Made-up rows with quotes, commas, line breaks and empty strings.
-    rows = [(1, 1, 'A, "B"', "male", None, 0, 0, "X\nY", 7.25, "", None, None)]
+    rows = [(1, 1, 'A, "B"', "male", None, 0, 0, "X\nY", 7.25, "", None, None),
+            (2, 1, "  lead and trail ", "male", None, 0, 0, " ", 7.25, None, None, None)]
     df = spark.createDataFrame(rows, schema)
-    back = Q.csv_roundtrip(df, str(tmp_path / "p"), schema).collect()[0].asDict()
-    want = df.collect()[0].asDict()
-    assert back.pop("cabin") is None  # an empty string reads back as null
-    want.pop("cabin")
-    assert back == want
+    back = Q.csv_roundtrip(df, str(tmp_path / "p"), schema)
+    assert sorted(back.collect(), key=lambda r: r.passenger_id) == df.collect()

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from kairos.operators.ranking import rank_in_groups, top_k_in_groups
+from kairos.operators.ranking import cumulate_in_groups, rank_in_groups, top_k_in_groups
 
 
 def _rows(seed: int = 7):
@@ -66,3 +67,24 @@ def test_exact_quantiles_match_the_builtin_percentile(spark):
         assert all(abs(a - b) <= 1e-12 for a, b in zip(got[g], vals)), g
     overall = exact_quantiles(df, "v", [], [0.5], ["m"]).first()["m"]
     assert abs(overall - df.agg(F.median("v")).first()[0]) <= 1e-12
+
+
+def test_ranks_with_columns_outside_the_order(spark):
+    df = (spark.range(0, 120_000, 1, 6)
+          .withColumn("grp", F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 7 == 0, None)
+                      .otherwise(F.concat(F.lit("g"), F.col("id") % 40)))
+          .withColumn("score", F.xxhash64("id") % 1000).withColumn("body", F.sha2(F.col("id").cast("string"), 256)))
+    got = rank_in_groups(df, ["grp"], ["score", "id"], "pos", partitions=9)
+    want = Window.partitionBy("grp").orderBy("score", "id")
+    assert got.count() == 120_000
+    assert got.withColumn("w", F.row_number().over(want)).where("pos != w").count() == 0
+
+
+def test_running_sums_with_a_value_that_fills_half_a_group(spark):
+    rows = [("a", float(i), 1 + 5000 * (i == 3)) for i in range(50)] + [("b", 1.0, 2)]
+    out = cumulate_in_groups(spark.createDataFrame(rows, "k string, v double, c long"), ["k"], "v", "c", "upto", "n")
+    total = 0
+    for r in sorted(out.where("k = 'a'").collect(), key=lambda r: r.v):
+        total += r.c
+        assert (r.upto, r.n) == (total, 5050)
+    assert out.where("k = 'b'").first().upto == 2

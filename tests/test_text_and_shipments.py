@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import re
 import unicodedata
@@ -109,3 +110,35 @@ def test_clusters_nearest_centroid(spark, sf_small):
     d = ((pts[:, None, :] - centers[None, :, :]) ** 2).sum(axis=2)
     # Lloyd's algorithm has converged when every point sits with its nearest centroid.
     assert (d.argmin(axis=1) == labels).mean() > 0.99
+
+
+def test_documents_with_any_file_name(spark, tmp_path):
+    from kairos.plans.upload_queries import read_documents
+    files = {"a/with blank.txt": "x", "a/50%.txt": "", "b/plus+sign.txt": "", "empty one.txt": ""}
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    rows = read_documents(spark, str(tmp_path)).collect()
+    assert len(rows) == len(files) and {r.file_path: r.content for r in rows} == files
+
+
+def test_replayed_batch_rewrites_only_its_own_version(spark, tmp_path):
+    from kairos.streaming.shipments import _upsert, read_totals
+    table = str(tmp_path / "totals")
+    batch = lambda *rows: spark.createDataFrame(rows, "ship_date date, route string, shipments long, weight double, "
+                                                "volume double, trucks long, cost double")
+    day = [dt.date(2024, 1, i) for i in (1, 2, 3)]
+    write = _upsert(table)
+    write(batch((day[0], "a", 1, 1.0, 1.0, 1, 1.0), (day[0], "b", 1, 1.0, 1.0, 1, 1.0), (day[1], "a", 5, 1.0, 1.0, 1, 1.0)), 0)
+    second = batch((day[0], "a", 2, 2.0, 1.0, 1, 1.0), (day[2], "a", 7, 1.0, 1.0, 1, 1.0))
+    for _ in range(2):
+        write(second, 1)
+        totals = {(r.ship_date, r.route): r.shipments for r in read_totals(spark, table).collect()}
+        assert totals == {(day[0], "a"): 2, (day[0], "b"): 1, (day[1], "a"): 5, (day[2], "a"): 7}
+    assert spark.read.parquet(f"{table}/v=000000000001").where(F.col("ship_date") == day[1]).count() == 0
+
+
+def test_storage_error_is_not_an_empty_table(spark):
+    from kairos.streaming.shipments import read_totals
+    with pytest.raises(Exception):
+        read_totals(spark, "nosuchstore://host/totals")
