@@ -11,7 +11,6 @@ series and reported in a ``status`` column instead of failing the job.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Callable
 
 import numpy as np
@@ -45,7 +44,9 @@ def future_dates(last, h: int, freq: str) -> pd.DatetimeIndex:
     last = pd.Timestamp(last)
     if freq == MONTHLY:
         return pd.date_range(last + pd.offsets.MonthBegin(1), periods=h, freq="MS")
-    return pd.date_range(last + pd.Timedelta(days=1), periods=h, freq="D")
+    if freq == DAILY:
+        return pd.date_range(last + pd.Timedelta(days=1), periods=h, freq="D")
+    raise ValueError(f"unknown frequency {freq!r}")
 
 
 class MeanForecaster:
@@ -61,19 +62,6 @@ class MeanForecaster:
         return np.full(len(ds), self.level)
 
 
-class NaiveForecaster:
-    """Repeats the last observed value."""
-
-    name = "Naive"
-
-    def fit(self, ds, y):
-        self.last = float(y[-1])
-        return self
-
-    def predict(self, ds):
-        return np.full(len(ds), self.last)
-
-
 def run_forecaster(panel: DataFrame, make: Callable[[], object], h: int = 12, freq: str = MONTHLY,
                    key: str = "series_id") -> DataFrame:
     """Fits a fresh forecaster (an object with ``fit(ds, y)`` and ``predict(ds)``) per series."""
@@ -235,9 +223,68 @@ def stat_per_series(panel: DataFrame, fn: Callable[[pd.DataFrame], list[dict]],
     return by_series(panel.select(key, "ds", *cols), key).groupBy(key).applyInPandas(one, schema)
 
 
-def params_json(params: dict) -> str:
-    return json.dumps(params, sort_keys=True)
+# ---------------------------------------------------------------- holdout forecasts of any model
+
+def plain(make: Callable[[], object]) -> Callable:
+    """A forecaster with ``fit(ds, y)`` and ``predict(ds)`` as a model for ``holdout_forecasts``."""
+    def model(hist: pd.DataFrame, future: pd.DataFrame, regressors: list[str]) -> np.ndarray:
+        return make().fit(hist["ds"].to_numpy(), hist["y"].to_numpy(dtype=float)).predict(future["ds"].to_numpy())
+    return model
+
 
+def _known(hist: pd.DataFrame, future: pd.DataFrame, regressors: list[str]):
+    """Complete training rows, and the future regressors with gaps filled by the last training value."""
+    hist = hist.dropna(subset=regressors)
+    return hist, future[regressors].fillna(hist[regressors].iloc[-1]).to_numpy(dtype=float)
 
-def with_status(df: DataFrame) -> DataFrame:
-    return df.withColumn("status", F.coalesce(F.col("status"), F.lit("ok")))
+
+def arima_model(season: int) -> Callable:
+    """Regression with automatically chosen ARIMA errors."""
+    def model(hist: pd.DataFrame, future: pd.DataFrame, regressors: list[str]) -> np.ndarray:
+        hist, X = _known(hist, future, regressors)
+        fit, beta = AR.fit_with_regressors(hist["y"].to_numpy(dtype=float), regressor_matrix(hist, regressors), season)
+        steps = future["step"].to_numpy()
+        return X @ beta + AR.forecast(fit, int(steps.max()))[steps - 1]
+    return model
+
+
+def additive_model(settings: AD.AdditiveSettings = AD.AdditiveSettings()) -> Callable:
+    """The trend-and-season model with regressors."""
+    def model(hist: pd.DataFrame, future: pd.DataFrame, regressors: list[str]) -> np.ndarray:
+        hist, X = _known(hist, future, regressors)
+        fit = AD.fit_additive(hist["ds"], hist["y"].to_numpy(dtype=float), regressor_matrix(hist, regressors), settings)
+        return AD.point_forecast(fit, future["ds"], X)
+    return model
+
+
+def holdout_forecasts(split: DataFrame, models: dict[str, Callable], regressors: list[str], h: int = 12,
+                      freq: str = MONTHLY, key: str = "series_id") -> DataFrame:
+    """Every model's forecast of the test rows of every series, beside the actual value.
+
+    ``split`` holds ``ds``, ``y``, the regressors and ``segment`` ('train' or 'test'). A model is called as
+    ``model(training rows, test rows, regressors)``; the test rows lie within ``h`` periods after the last
+    training date and carry their distance as ``step``. A model that raises or returns something that is
+    not finite gets null forecasts and status 'failed'.
+    """
+    schema = f"{key} string, model string, ds timestamp_ntz, y double, yhat double, status string"
+
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("ds")
+        hist, held = pdf[pdf["segment"] == "train"], pdf[pdf["segment"] == "test"]
+        out = []
+        if len(hist) and len(held):
+            dates = future_dates(hist["ds"].iloc[-1], h, freq)
+            held = held.assign(step=dates.get_indexer(held["ds"]) + 1)
+            held = held[held["step"] > 0]
+        for name, model in models.items() if len(hist) and len(held) else ():
+            rows = pd.DataFrame({key: pdf[key].iloc[0], "model": name, "ds": held["ds"], "y": held["y"]})
+            try:
+                yhat = np.asarray(model(hist, held.drop(columns="y"), regressors), dtype=float)
+                good = bool(np.all(np.isfinite(yhat)))
+            except Exception:
+                good = False
+            out.append(rows.assign(yhat=yhat if good else np.nan, status="ok" if good else "failed"))
+        return pd.concat(out) if out else pd.DataFrame(columns=schema_cols(schema))
+
+    columns = split.select(key, "ds", "y", "segment", *[F.col(c).cast("double").alias(c) for c in regressors])
+    return by_series(columns, key).groupBy(key).applyInPandas(one, schema)

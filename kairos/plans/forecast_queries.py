@@ -179,11 +179,34 @@ def winning_additive_params(trials: DataFrame) -> dict:
 def refit_best_params(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every series refit with the log's winning additive setting; 12 months ahead."""
     settings = AD.AdditiveSettings().with_params(winning_additive_params(load_trials(spark, data_dir)))
-    both = FC.additive_history_and_future(load_values(spark, data_dir), HORIZON, settings=settings)
+    both = FC.additive_history_and_future(load_values(spark, data_dir), HORIZON, min_rows=2, settings=settings)
     last = load_values(spark, data_dir).groupBy("series_id").agg(F.max("ds").alias("_last"))
     return both.join(last, "series_id").where(F.col("ds") > F.col("_last")).drop("_last")
 
 
+HOLDOUT_REGRESSORS = ["advertisement_spend", "is_holiday"]
+
+
+def evaluate_models(panel: DataFrame, models: dict, regressors: list[str], h: int = HORIZON) -> DataFrame:
+    """Scores of any forecasters on the last ``h`` rows of every series; the forecasts are written first."""
+    written = materialise(FC.holdout_forecasts(P.holdout_flags(panel, h), models, regressors, h), "holdout-forecasts")
+    status = written.groupBy("series_id", "model").agg(F.min("status").alias("status"))
+    scored = written.withColumn("yhat", F.when(F.col("status") == "ok", F.col("yhat")))
+    return (P.forecast_metrics(scored, ["series_id", "model"]).join(status, ["series_id", "model"])
+            .select("series_id", "model", "n", "mse", "mae", "mape", "status"))
+
+
+def panel_holdout_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive, mean, ARIMA and additive forecasts of each series' last 12 months, scored side by side."""
+    models = {
+        "Naive": lambda hist, future, _: np.full(len(future), hist["y"].iloc[-1]),
+        "Mean": FC.plain(FC.MeanForecaster),
+        "AutoARIMA": FC.arima_model(SEASON),
+        "Additive": FC.additive_model(),
+    }
+    return evaluate_models(load_panel(spark, data_dir), models, HOLDOUT_REGRESSORS)
+
+
 def route_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """28 days of cost per route from an AutoARIMA with weekly season, for routes with 56+ days."""
     panel = daily_route_panel(load_shipments(spark, data_dir))
@@ -230,6 +253,22 @@ def adf_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return FC.stat_per_series(load_values(spark, data_dir), one, schema, ["y"])
 
 
+ADF_FORMS = ("n", "c", "ct", "ctt")
+
+
+def unit_root_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Dickey-Fuller test per series with and without constant and trends, for 20 rows or more."""
+    schema = ("series_id string, form string, statistic double, p_value double, used_lag int, nobs int, "
+              "crit_1 double, crit_5 double, crit_10 double, stationary boolean")
+
+    def one(pdf):
+        y = pdf["y"].to_numpy(dtype=float)
+        return [{"series_id": pdf["series_id"].iloc[0], "form": form, **ST.adf(y, form)}
+                for form in ADF_FORMS] if len(y) >= 20 else []
+
+    return FC.stat_per_series(load_values(spark, data_dir), one, schema, ["y"])
+
+
 def granger_test(spark: SparkSession, data_dir: str) -> DataFrame:
     """F-tests per series and lag 1-12 that advertising spend helps predict the target."""
     schema = "series_id string, lag int, f_stat double, p_value double, df_denom int, reject_null boolean"

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from kairos.session import scratch_path
 from kairos.sources.tables import read_table
 
 TARGET_TRIALS = 100
@@ -26,6 +27,13 @@ def append_trials(trials: DataFrame, path: str) -> None:
     trials.write.mode("append").partitionBy("study").parquet(path)
 
 
+def append_new_trials(trials: DataFrame, path: str, known: DataFrame | None = None) -> DataFrame:
+    """Appends the trials that ``known``, the log so far, lacks; returns the whole log."""
+    fresh = trials if known is None else trials.join(known.select("trial_uid"), "trial_uid", "left_anti")
+    append_trials(fresh, path)
+    return trials.sparkSession.read.schema(trials.schema).parquet(path)
+
+
 def _finite(c: Column) -> Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
@@ -48,8 +56,13 @@ def best_trials(trials: DataFrame, finite_only: bool) -> DataFrame:
 
 
 def resume_study_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per study: finished, failed and hanging trials, trials still to run, best so far."""
-    trials = load_trials(spark, data_dir)
+    """Per study: finished, failed and hanging trials, trials still to run, best so far.
+
+    Ended trials enter the log first; those still running are appended to it as new rows.
+    """
+    path, trials = scratch_path(spark, "trial-log"), load_trials(spark, data_dir)
+    ended = append_new_trials(trials.where("state is distinct from 'RUNNING'"), path)
+    trials = append_new_trials(trials, path, ended)
     counts = trials.groupBy("study").agg(
         F.count(F.when(F.col("state").isin("COMPLETE", "PRUNED"), 1)).alias("finished"),
         F.count(F.when(F.col("state") == "FAIL", 1)).alias("failed"),

@@ -106,44 +106,54 @@ def _serial_to_iso(value: str | None, with_time: bool) -> str | None:
     return stamp.isoformat(sep=" ") if with_time else stamp.date().isoformat()
 
 
-def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
-                   file_col: str = "source_file", row_col: str = "source_row") -> DataFrame:
-    """The first sheet of each workbook under ``path`` (a folder or glob) as rows of ``schema``.
+def parse_workbooks(files: DataFrame, schema: T.StructType, headings: dict[str, str] | None = None,
+                    keep: tuple[str, ...] = (), row_col: str = "source_row", error_col: str = "error") -> DataFrame:
+    """The first sheet of every workbook in ``content`` as rows of ``schema``.
 
-    Adds the workbook's path and the 1-based sheet row of each data row.
-    A file that is not a readable workbook yields no rows.
+    ``headings`` names the sheet's heading of a column where it differs from the column's own name; ``keep``
+    lists columns of ``files`` to carry along. Rows without a value in any column are left out. A null or
+    unreadable workbook gives one row that holds only the reason in ``error_col``.
     """
-    fields = schema.fields
+    headings = {f.name: (headings or {}).get(f.name, f.name) for f in schema.fields}
     kinds = {f.name: ("date" if isinstance(f.dataType, T.DateType) else
                       "time" if isinstance(f.dataType, (T.TimestampType, T.TimestampNTZType)) else None)
-             for f in fields}
-    text_schema = T.StructType([T.StructField(file_col, T.StringType()), T.StructField(row_col, T.LongType())]
-                               + [T.StructField(f.name, T.StringType()) for f in fields])
+             for f in schema.fields}
+    text_schema = T.StructType([*[files.schema[c] for c in keep], T.StructField(row_col, T.LongType()),
+                                T.StructField(error_col, T.StringType()),
+                                *[T.StructField(f.name, T.StringType()) for f in schema.fields]])
 
     def parse(batches):
         for batch in batches:
             out = []
-            for source, content in zip(batch["path"], batch["content"]):
+            for record in batch.to_dict("records"):
+                kept = {c: record[c] for c in keep}
                 try:
-                    rows = sheet_rows(bytes(content))
-                except (zipfile.BadZipFile, KeyError, ValueError, StopIteration, ElementTree.ParseError):
+                    if record["content"] is None:
+                        raise ValueError("no content")
+                    rows = sheet_rows(bytes(record["content"]))
+                except Exception as problem:  # any damage to one file is reported, not raised
+                    out.append({**kept, error_col: f"{type(problem).__name__}: {problem}"})
                     continue
-                if not rows:
-                    continue
-                header = [(h or "").strip() for h in rows[0]]
-                where = {name: header.index(name) for name in kinds if name in header}
+                where = {name: rows[0].index(h) for name, h in headings.items() if rows and h in rows[0]}
                 for number, row in enumerate(rows[1:], start=2):
-                    if all(v is None for v in row):
-                        continue
-                    rec = {file_col: source, row_col: number}
-                    for name, kind in kinds.items():
-                        j = where.get(name)
-                        v = row[j] if j is not None and j < len(row) else None
-                        rec[name] = _serial_to_iso(v, kind == "time") if kind else v
-                    out.append(rec)
-            yield pd.DataFrame(out, columns=text_schema.fieldNames())
+                    values = {name: row[j] for name, j in where.items() if j < len(row) and row[j] is not None}
+                    if values:
+                        dated = {n: _serial_to_iso(v, kinds[n] == "time") if kinds[n] else v for n, v in values.items()}
+                        out.append({**kept, row_col: number, **dated})
+            yield pd.DataFrame(out, columns=text_schema.fieldNames(), dtype=object)
+
+    text = files.select("content", *keep).mapInPandas(parse, text_schema)
+    return text.select(*keep, row_col, error_col, *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in schema.fields])
+
 
+def read_workbooks(spark: SparkSession, path: str, schema: T.StructType,
+                   file_col: str = "source_file", row_col: str = "source_row") -> DataFrame:
+    """The first sheet of each workbook under ``path`` (a folder or glob) as rows of ``schema``.
+
+    Adds the workbook's path and the 1-based sheet row of each data row. A file that is not a readable
+    workbook yields no rows; ``parse_workbooks`` tells why.
+    """
     files = (spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx")
              .option("recursiveFileLookup", "true").load(path))
-    text = files.select("path", "content").mapInPandas(parse, text_schema)
-    return text.select(file_col, row_col, *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in fields])
+    rows = parse_workbooks(files.select("content", F.col("path").alias(file_col)), schema, None, (file_col,), row_col, "_error")
+    return rows.where("_error is null").drop("_error")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from kairos.ml import classifiers as C
 from kairos.ml import explain as X
 from kairos.plans import ml_queries as Q
 from kairos.plans import passenger_queries as PQ
@@ -82,3 +83,21 @@ def test_classifier_search_rows_and_ranges(spark, sf_small):
     bp = json.loads(rows["boosting"]["params"])
     assert 2 <= bp["num_leaves"] <= 100 and 0.001 <= bp["min_child_weight"] <= 0.1
     assert 5 <= bp["min_child_samples"] <= 100
+
+
+def test_boosting_stops_after_idle_rounds():
+    falling = [1.0 / (i + 1) for i in range(30)]
+    assert C.best_round(falling, 10) == (30, False)
+    assert C.best_round(falling[:8] + [0.5] * 10, 10) == (8, True)
+    assert C.best_round(falling[:8] + [0.5] * 9 + [0.01], 10) == (18, False)
+
+
+def test_saved_pipeline_predicts_from_raw_columns(spark, tmp_path):
+    from pyspark.ml import PipelineModel
+    df = spark.createDataFrame([(float(i), float(i % 7), int(i > 20)) for i in range(40)], "a double, b double, label int")
+    scaling = C.pop_scaling(df, ["a", "b"])
+    model = C.logistic(1.0, 40).fit(C.assemble(df, ["a", "b"], scaling))
+    want = [r.p1 for r in C.positive_probability(model.transform(C.assemble(df, ["a", "b"], scaling))).collect()]
+    C.prediction_pipeline(model, ["a", "b"], scaling).write().save(str(tmp_path / "m"))
+    got = [r.p1 for r in C.positive_probability(PipelineModel.load(str(tmp_path / "m")).transform(df)).collect()]
+    assert all(abs(x - y) < 1e-12 for x, y in zip(got, want))

@@ -92,3 +92,15 @@ def test_read_workbooks_types_and_sources(spark, tmp_path):
         ("one.xlsx", 5, "washer", None, None, None, None),
         ("two.xlsx", 2, "gear", None, 9.0, None, None),
     ]
+
+
+def test_workbook_table_reports_unreadable_files(spark, tmp_path):
+    from kairos.sources.workbooks import parse_workbooks
+    write_workbook(tmp_path / "a.xlsx", [["品名", "qty", "name"], [" bolt ", 3, "x"], [None, None, "only other"], ["nut", "n/a"]])
+    # the second and third file are broken on purpose
+    files = spark.createDataFrame([(1, bytearray((tmp_path / "a.xlsx").read_bytes())), (2, bytearray(b"PK broken")), (3, None)],
+                                  "id long, content binary")
+    rows = parse_workbooks(files, T.StructType(SCHEMA.fields[:2]), {"name": "品名"}, ("id",)).collect()
+    good = [(r.id, r.source_row, r.name, r.qty) for r in rows if r.error is None]
+    assert good == [(1, 2, " bolt ", 3), (1, 4, "nut", None)]
+    assert {r.id for r in rows if r.error} == {2, 3}
