@@ -11,7 +11,7 @@ from kairos.sources.tables import read_table
 SPACE = r"[\x20\x09-\x0D]+"
 NON_SPACE = r"[^\x20\x09-\x0D]"
 
-__all__ = ["NON_SPACE", "SPACE", "materialise", "only_columns", "read_table", "row_identity",
+__all__ = ["NON_SPACE", "SPACE", "documents", "materialise", "only_columns", "read_table", "row_identity",
            "small_enough", "words_of"]
 
 
