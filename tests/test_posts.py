@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import os
 
-import duckdb
 import pytest
 
 from sqlcheck import assert_same_rows, data_root, duck
