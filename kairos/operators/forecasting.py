@@ -106,6 +106,30 @@ def additive_history_and_future(panel: DataFrame, h: int = 12, min_rows: int = 3
     return by_series(panel.select(key, "ds", "y"), key).groupBy(key).applyInPandas(one, ADDITIVE_SCHEMA)
 
 
+def additive_components(panel: DataFrame, h: int, freq: str, min_rows: int, settings: AD.AdditiveSettings,
+                        key: str = "series_id") -> DataFrame:
+    """Trend, weekly and yearly part of every series over history and ``h`` periods ahead, with intervals.
+
+    Series with fewer than ``min_rows`` rows give none. The season is additive, so the parts add up to ``yhat``.
+    """
+    schema = (f"{key} string, ds timestamp_ntz, trend double, weekly double, yearly double, yhat double, "
+              "yhat_lower double, yhat_upper double")
+
+    def one(pdf: pd.DataFrame) -> pd.DataFrame:
+        if len(pdf) < min_rows:
+            return pd.DataFrame(columns=schema_cols(schema))
+        pdf = pdf.sort_values("ds")
+        name = pdf[key].iloc[0]
+        fit = AD.fit_additive(pdf["ds"], pdf["y"].to_numpy(dtype=float), None, settings)
+        dates = pd.DatetimeIndex(pdf["ds"]).append(future_dates(pdf["ds"].iloc[-1], h, freq))
+        yhat, low, high = AD.predict_additive(fit, dates, None, AD.series_seed(name))
+        weekly, yearly = AD.season_parts(fit, dates)
+        return pd.DataFrame({key: name, "ds": dates, "trend": yhat - weekly - yearly, "weekly": weekly,
+                             "yearly": yearly, "yhat": yhat, "yhat_lower": low, "yhat_upper": high})
+
+    return by_series(panel.select(key, "ds", "y"), key).groupBy(key).applyInPandas(one, schema)
+
+
 def regressor_matrix(pdf: pd.DataFrame, cols: list[str]) -> np.ndarray:
     return pdf[cols].to_numpy(dtype=float) if cols else np.zeros((len(pdf), 0))
 

@@ -45,6 +45,13 @@ def node_parents(nodes: DataFrame) -> DataFrame:
                                  F.lit(None).cast("string").alias("parent_id"))))
 
 
+def with_history(panel: DataFrame, before: str) -> DataFrame:
+    """Rows of the series that start before the date; the others cannot be forecast from it."""
+    start = F.min("ds").over(Window.partitionBy("series_id"))
+    return (panel.withColumn("_start", start).where(F.col("_start") < F.lit(before).cast("timestamp_ntz"))
+            .drop("_start"))
+
+
 def quarterly_rollup(panel: DataFrame, nodes: DataFrame) -> DataFrame:
     """Sums branch months into quarters, then into regions and the total.
 

@@ -45,6 +45,21 @@ def strict_pivot(df: DataFrame, index: list[str], column: str, value: str, value
     return cells.select(*index, *out)
 
 
+def pick_columns(df: DataFrame, keep: list[str], containing: str | None = None,
+                 positions: list[int] | None = None) -> DataFrame:
+    """``keep`` and those other columns whose name contains a text or that stand at given positions.
+
+    Positions count the columns outside ``keep`` from 0, negative ones from the end. Without any
+    condition all columns stay.
+    """
+    others = [c for c in df.columns if c not in keep]
+    if containing is not None:
+        others = [c for c in others if containing in c]
+    if positions is not None:
+        others = [others[i] for i in positions]
+    return df.select(*keep, *[F.col(f"`{c}`") for c in others])
+
+
 def describe(df: DataFrame, cols: list[str]) -> DataFrame:
     """Count, mean, sample std, min, interpolated quartiles and max of each column.
 

@@ -138,6 +138,30 @@ def _search(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     return TU.best_per_series(_search_log(spark, data_dir, kind))
 
 
+def append_trials(trials: DataFrame, log: str) -> DataFrame:
+    """Appends a search's trials to the table ``log`` and returns the best of them per series."""
+    trials = materialise(trials, "trials")
+    trials.write.mode("append").parquet(log)
+    return TU.best_per_series(trials)
+
+
+SMOOTHING_TRIALS = [{"alpha": i / 20} for i in range(1, 21)]
+
+
+def search_own_objective(panel: DataFrame, objective, trials: list[dict], log: str) -> DataFrame:
+    """Best setting per series under a caller's objective; every trial is appended to the table ``log``."""
+    return append_trials(TU.run_custom_search(panel, objective, trials), log)
+
+
+def custom_objective_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A search with a caller's own objective: the smoothing weight with the least error on five folds."""
+    rows = P.with_positions(load_values(spark, data_dir)).where(
+        (F.col("pos_from_end") > HORIZON) & (F.col("n") - HORIZON > 5 * HORIZON))
+    best = search_own_objective(rows, TU.smoothing_score, SMOOTHING_TRIALS, scratch_path(spark, "smoothing-trial-log"))
+    return best.select("series_id", F.get_json_object("best_params", "$.alpha").cast("double").alias("best_alpha"),
+                       "best_score", "trials")
+
+
 def additive_tuning_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per series, 100 seeded trials of additive settings scored on five expanding folds."""
     return _search(spark, data_dir, "additive")
@@ -213,6 +237,13 @@ def route_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.select("unique_id", "ds", "yhat")
 
 
+def route_cost_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, weekly and yearly season of every route's daily cost, and 28 days ahead with 80% intervals."""
+    panel = daily_route_panel(load_shipments(spark, data_dir))
+    return FC.additive_components(panel, 28, FC.DAILY, ROUTE_MIN_DAYS, AD.AdditiveSettings(weekly_order=3),
+                                  key="unique_id")
+
+
 ROUTE_HOLDOUT_DAYS = 28
 ROUTE_MIN_DAYS = 56
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from kairos.operators import hierarchy as H
+from kairos.operators.profile import pick_columns, strict_pivot
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, load_values
 from kairos.session import materialise
 from kairos.sources.tables import read_table
@@ -25,6 +26,12 @@ def load_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return H.quarterly_rollup(load_values(spark, data_dir), nodes)
 
 
+def load_trained_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The roll-up of the branches that have a training quarter; branches opened later are left out."""
+    nodes = read_table(spark, data_dir, "series_nodes")
+    return H.quarterly_rollup(H.with_history(load_values(spark, data_dir), TRAIN_END), nodes)
+
+
 def hierarchy_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Branch series summed into quarters, regions and a grand total."""
     return load_rollup(spark, data_dir)
@@ -44,6 +51,10 @@ roll AS (
   UNION ALL SELECT 'total', 'total', ds, sum(y) FROM leaf GROUP BY ds
 )"""
 
+# The same for the branches that have a training quarter.
+TRAINED_ROLLUP_CTE = ROLLUP_CTE.replace("FROM clean c", """FROM (
+    SELECT * FROM clean QUALIFY min(ds) OVER (PARTITION BY series_id) < TIMESTAMP '2025-01-01') c""")
+
 HIERARCHY_ROLLUP_SQL = f"WITH {ROLLUP_CTE} SELECT level, unique_id, ds, y FROM roll"
 
 
@@ -151,7 +162,7 @@ def evaluation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     nodes = read_table(spark, data_dir, "series_nodes")
     # The roll-up and the base forecasts feed every method and the actuals;
     # writing them once keeps the panel to a single scan.
-    rollup = materialise(load_rollup(spark, data_dir), "quarterly-rollup")
+    rollup = materialise(load_trained_rollup(spark, data_dir), "quarterly-rollup")
     base = materialise(H.base_forecasts(rollup, TRAIN_END, ("Naive", "Median")), "base-forecasts")
     quarters = H.horizon_quarters(HORIZON_YEAR)
     forecasts = (H.over_horizon(H.reconcile_all(base, nodes), quarters)
@@ -217,7 +228,7 @@ FROM fs LEFT JOIN acs USING (region)
 
 
 # Scores per level, base model and method, shared by the two statements below.
-EVALUATION_CTE = f"""{ROLLUP_CTE},
+EVALUATION_CTE = f"""{TRAINED_ROLLUP_CTE},
 tr AS (SELECT level, unique_id, ds, y FROM roll WHERE ds < TIMESTAMP '2025-01-01'),
 base AS (SELECT level, unique_id, 'Median' AS model, median(y) AS b FROM tr GROUP BY level, unique_id
          UNION ALL SELECT level, unique_id, 'Naive', arg_max(y, ds) FROM tr GROUP BY level, unique_id),
@@ -278,3 +289,42 @@ close AS (SELECT s.*, row_number() OVER (
           WHERE s.relative_mse <= low.m + 1e-9 * abs(low.m))
 SELECT level, model, method, relative_mse FROM close WHERE k = 1
 """
+
+
+FORECAST_MODELS = ("Naive", "Median")
+FORECAST_COLUMNS = [f"{model.lower()}{suffix}" for model in FORECAST_MODELS
+                    for suffix in ("", "_bottom_up", "_top_down", "_middle_out")]
+
+
+def hierarchy_forecast_table(spark: SparkSession, data_dir: str, containing: str | None = None,
+                             positions: list[int] | None = None) -> DataFrame:
+    """Actual quarters of every node beside each base model and its reconciled forms, one column each.
+
+    ``containing`` and ``positions`` pick forecast columns by a part of their name or by their place.
+    """
+    nodes = read_table(spark, data_dir, "series_nodes")
+    rollup = materialise(load_trained_rollup(spark, data_dir), "quarterly-rollup")
+    base = materialise(H.base_forecasts(rollup, TRAIN_END, FORECAST_MODELS), "base-forecasts")
+    form = F.when(F.col("method") == "base", "").otherwise(F.concat(F.lit("_"), F.col("method")))
+    named = H.reconcile_all(base, nodes).withColumn("form", F.concat(F.lower("model"), form))
+    wide = strict_pivot(named, ["level", "unique_id"], "form", "reconciled", FORECAST_COLUMNS)
+    actual = rollup.select("unique_id", "level", "ds", "y")
+    table = H.over_horizon(wide, H.horizon_quarters(HORIZON_YEAR)).join(actual, ["level", "unique_id", "ds"], "left")
+    return pick_columns(table.select("level", "unique_id", "ds", "y", *FORECAST_COLUMNS),
+                        ["level", "unique_id", "ds", "y"], containing, positions)
+
+
+HIERARCHY_FORECAST_TABLE_SQL = f"""
+WITH {EVALUATION_CTE}
+SELECT f.level, f.unique_id, qs.ds, any_value(a.y) AS y,
+       max(yhat) FILTER (WHERE model = 'Naive' AND method = 'base') AS naive,
+       max(yhat) FILTER (WHERE model = 'Naive' AND method = 'bottom_up') AS naive_bottom_up,
+       max(yhat) FILTER (WHERE model = 'Naive' AND method = 'top_down') AS naive_top_down,
+       max(yhat) FILTER (WHERE model = 'Naive' AND method = 'middle_out') AS naive_middle_out,
+       max(yhat) FILTER (WHERE model = 'Median' AND method = 'base') AS median,
+       max(yhat) FILTER (WHERE model = 'Median' AND method = 'bottom_up') AS median_bottom_up,
+       max(yhat) FILTER (WHERE model = 'Median' AND method = 'top_down') AS median_top_down,
+       max(yhat) FILTER (WHERE model = 'Median' AND method = 'middle_out') AS median_middle_out
+FROM fc f CROSS JOIN qs LEFT JOIN roll a ON a.level = f.level AND a.unique_id = f.unique_id AND a.ds = qs.ds
+GROUP BY f.level, f.unique_id, qs.ds
+"""

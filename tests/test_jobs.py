@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from kairos.operators import hierarchy as H
+from kairos.operators import tuning as TU
+from kairos.plans import forecast_queries as FQ
+from kairos.plans import hierarchy_queries as HQ
 from kairos.plans import job_queries as J
+from kairos.plans import panel_queries as PQ
+from kairos.session import materialise, scratch_path
+from kairos.sources.models import load_models
 from kairos.sources.tables import read_table
 
 
@@ -34,7 +40,90 @@ def test_bottom_up_by_quarter_is_coherent(spark, sf_small):
     assert nodes.count() > 0
 
 
-def test_arima_job_future_rows(spark, sf_small):
-    out = J.arima_forecast_job(spark, sf_small)
-    per = out.groupBy("series_id").agg(F.count(F.lit(1)).alias("n")).collect()
-    assert per and all(r["n"] == 12 for r in per)
+def _by_key(df):
+    return {(r["series_id"], r["ds"]): r.asDict() for r in df.collect()}
+
+
+def _assert_same_forecasts(got, expected):
+    got, expected = _by_key(got), _by_key(expected.where("yhat is not null"))
+    assert expected and got.keys() >= expected.keys()
+    for key, row in expected.items():
+        for column in row.keys() & {"yhat", "yhat_lower", "yhat_upper"}:
+            assert abs(got[key][column] - row[column]) <= 1e-6 * max(1.0, abs(row[column]))
+
+
+def test_saved_additive_models_repeat_the_jobs_forecast(spark, sf_small):
+    root = scratch_path(spark, "additive-test")
+    _, history, future = FQ.regressor_frames(spark, sf_small)
+    out = J.run_additive_job(history, future, TU.additive_trials(3), root)
+    assert out.where("yhat_lower > yhat or yhat > yhat_upper").count() == 0
+    _assert_same_forecasts(J.forecast_saved_additive(load_models(spark, f"{root}/models", "v1"), future), out)
+    metrics = spark.read.parquet(f"{root}/holdout_metrics")
+    assert metrics.count() == metrics.select("series_id").distinct().count() == history.select("series_id").distinct().count()
+    log = spark.read.parquet(f"{root}/trial_log")
+    assert log.count() == log.select("series_id", "trial").distinct().count() > 0
+
+
+def test_saved_arima_models_repeat_the_jobs_forecast(spark, sf_small):
+    root = scratch_path(spark, "arima-test")
+    panel = materialise(PQ.load_values(spark, sf_small), "values")
+    out = J.run_arima_job(panel, TU.arima_trials(5), root)
+    assert {r["n"] for r in out.groupBy("series_id").agg(F.count("*").alias("n")).collect()} == {12}
+    _assert_same_forecasts(J.forecast_saved_arima(load_models(spark, f"{root}/models", "v1")), out)
+
+
+def test_best_model_is_never_worse_than_the_naive_one(spark, sf_small):
+    rows = J.best_model_forecast_job(spark, sf_small).collect()
+    naive = {r["series_id"]: r["mse"] for r in PQ.naive_holdout_evaluation(spark, sf_small).collect()}
+    last = {r["series_id"]: r["yhat"] for r in PQ.naive_forecast(spark, sf_small).collect()}
+    assert len(rows) == 12 * len(last) and len({r["model"] for r in rows}) > 1
+    for r in rows:
+        if r["series_id"] in naive:
+            assert r["holdout_mse"] <= naive[r["series_id"]] * (1 + 1e-9)
+        else:
+            assert (r["model"], r["holdout_mse"]) == ("Naive", None)
+        if r["model"] == "Naive":
+            assert r["yhat"] == last[r["series_id"]]
+
+
+def test_own_objective_equals_a_plain_loop(spark, sf_small):
+    got = {r["series_id"]: r for r in FQ.custom_objective_search(spark, sf_small).collect()}
+    panel = PQ.load_values(spark, sf_small).toPandas().sort_values("ds")
+    expected = {}
+    for sid, rows in panel.groupby("series_id"):
+        y = rows["y"].tolist()[:-12]
+        if len(y) <= 60:
+            continue
+        scores = []
+        for step in range(1, 21):
+            alpha, errors = step / 20, []
+            for fold in range(5):
+                start = len(y) - (5 - fold) * 12
+                level = y[0]
+                for value in y[1:start]:
+                    level = alpha * value + (1 - alpha) * level
+                errors.append(sum((v - level) ** 2 for v in y[start:start + 12]) / 12)
+            scores.append((sum(errors) / 5, alpha))
+        expected[sid] = min(scores)
+    assert got.keys() == expected.keys() and expected
+    for sid, (score, alpha) in expected.items():
+        assert got[sid]["best_alpha"] == alpha and got[sid]["trials"] == 20
+        assert abs(got[sid]["best_score"] - score) <= 1e-9 * score
+
+
+def test_route_components_add_up_and_weeks_repeat(spark, sf_small):
+    rows = FQ.route_cost_components(spark, sf_small).toPandas().sort_values(["unique_id", "ds"])
+    assert len(rows)
+    assert (rows["yhat"] - rows["trend"] - rows["weekly"] - rows["yearly"]).abs().max() < 1e-6
+    assert ((rows["yhat_lower"] <= rows["yhat"]) & (rows["yhat"] <= rows["yhat_upper"])).all()
+    for _, route in rows.groupby("unique_id"):
+        weekly = route["weekly"].to_numpy()
+        size = max(1.0, abs(weekly).max())
+        assert abs(weekly[7:] - weekly[:-7]).max() < 1e-6 * size and abs(weekly[:7].sum()) < 1e-6 * size
+
+
+def test_forecast_columns_are_picked_by_name_or_place(spark, sf_small):
+    keys = ["level", "unique_id", "ds", "y"]
+    by_name = HQ.hierarchy_forecast_table(spark, sf_small, containing="top_down")
+    assert by_name.columns == [*keys, "naive_top_down", "median_top_down"]
+    assert HQ.hierarchy_forecast_table(spark, sf_small, positions=[0, -1]).columns == [*keys, "naive", "median_middle_out"]

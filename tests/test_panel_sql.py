@@ -33,6 +33,7 @@ CASES = [
     (HQ.region_forecast_shares, HQ.REGION_FORECAST_SHARES_SQL),
     (HQ.hierarchy_evaluation, HQ.HIERARCHY_EVALUATION_SQL),
     (HQ.best_method_per_level, HQ.BEST_METHOD_PER_LEVEL_SQL),
+    (HQ.hierarchy_forecast_table, HQ.HIERARCHY_FORECAST_TABLE_SQL),
 ]
 
 
