@@ -1,13 +1,16 @@
 """Removal of repeated runs of lines by winnowing.
 
 Every run of ``min_run`` consecutive lines is a window. The smallest line hash of a window is its
-fingerprint, so two equal runs always select the same fingerprint. Windows whose fingerprint occurs
-only once are dropped at once; the others are joined with the first place their run occurs. Runs that
-overlap or touch merge, which extends a match to its full length in both directions.
+fingerprint, so two equal runs always select the same fingerprint, at the same place within the run.
+Neighbouring windows mostly share one fingerprint, and those whose fingerprint stands at a single place
+in all texts are dropped at once; the others are joined with the first place their run occurs. Runs
+that overlap or touch merge, which extends a match to its full length in both directions.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -25,16 +28,21 @@ def _fold(hashes: Column, width: int, merge) -> Column:
 
 
 def line_windows(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """One row per window: document, first line, fingerprint and hash of the whole run."""
+    """One row per window: document, first line, fingerprint, its line and hash of the whole run.
+
+    Windows of empty lines alone are layout and have no row.
+    """
     hashed = docs.where(F.col("text").isNotNull()).select(
         row_identity(F.col("doc_id"), F.col("text")).alias("who"),
         F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("hashes"))
+    placed = F.transform("hashes", lambda h, i: F.struct(h.alias("mark"), i.alias("line")))
     windows = hashed.select(
         "who",
-        _fold(F.col("hashes"), min_run, lambda a, b: F.least(a, b)).alias("marks"),
+        _fold(placed, min_run, lambda a, b: F.least(a, b)).alias("marks"),
         _fold(F.col("hashes"), min_run, lambda a, b: F.xxhash64(a, b)).alias("runs"))
-    return windows.select("who", F.posexplode(F.arrays_zip("marks", "runs")).alias("start", "w")).select(
-        "who", "start", F.col("w.marks").alias("mark"), F.col("w.runs").alias("run"))
+    blank = reduce(F.xxhash64, [F.xxhash64(F.lit(""))] * min_run)
+    return windows.select("who", F.posexplode(F.arrays_zip("marks", "runs")).alias("start", "w")).where(
+        F.col("w.runs") != blank).select("who", "start", "w.marks.mark", "w.marks.line", F.col("w.runs").alias("run"))
 
 
 def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
@@ -43,9 +51,9 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     Earlier means a smaller document id, then a smaller hash of the row, then an earlier line.
     """
     windows = materialise(line_windows(docs, min_run), "line-windows")
-    shared = materialise(windows.groupBy("mark").agg(F.count("*").alias("n")).where("n > 1").select("mark"),
-                         "line-marks")
-    place = F.struct("who", "start")
+    spot, place = F.struct("who", "line"), F.struct("who", "start")
+    shared = materialise(windows.groupBy("mark").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
+                         .where("first < last").select("mark"), "line-marks")
     first = materialise(
         windows.join(shared, "mark").groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first < last").select("run", "first"), "line-runs")
@@ -58,8 +66,8 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
 def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     """``docs`` with every later copy of a run of ``min_run`` or more lines cut from ``text``.
 
-    All columns and rows stay. Texts with fewer lines than a run, null and empty texts are unchanged;
-    a text that consists of repeated runs alone becomes empty. Rows that repeat both id and text are
+    All columns and rows stay. Texts with fewer lines than a run, null and empty texts are unchanged,
+    and runs of empty lines alone stay; a text that consists of repeated runs alone becomes empty. Rows that repeat both id and text are
     one document delivered twice: they get the same result and do not erase each other.
     """
     removed = materialise(repeated_lines(docs, min_run), "repeated-lines")
