@@ -51,7 +51,7 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
     Earlier means a smaller document id, then a smaller hash of the row, then an earlier line.
     """
     windows = materialise(line_windows(docs, min_run), "line-windows")
-    spot, place = F.struct("who", "line"), F.struct("who", "start")
+    spot, place = F.xxhash64("who", "line"), F.struct("who", "start")
     shared = materialise(windows.groupBy("mark").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
                          .where("first < last").select("mark"), "line-marks")
     first = materialise(
