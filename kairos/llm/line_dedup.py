@@ -1,56 +1,58 @@
 """Removal of repeated runs of lines by winnowing.
 
-Every run of ``min_run`` consecutive lines is a window. The smallest line hash of a window is its
-fingerprint, so two equal runs always select the same fingerprint, at the same place within the run.
-Neighbouring windows mostly share one fingerprint, and those whose fingerprint stands at a single place
-in all texts are dropped at once; the others are joined with the first place their run occurs. Runs
-that overlap or touch merge, which extends a match to its full length in both directions.
+A run counts when it has ``min_run`` lines, or fewer lines that hold ``min_words`` words together. Every
+such stretch of lines is a window. The smallest line hash of a window is its fingerprint, so two equal
+runs always select the same fingerprint, at the same place within the run. Neighbouring windows mostly
+share one fingerprint, and those whose fingerprint stands at a single place in all texts are dropped at
+once; the others are joined with the first place their run occurs. Runs that overlap or touch merge,
+which extends a match to its full length in both directions.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kairos.llm.common import materialise, row_identity, small_enough
+from kairos.llm.common import NON_SPACE, materialise, row_identity, small_enough
 
 MIN_RUN = 3
+MIN_WORDS = 50
 
 
-def _fold(hashes: Column, width: int, merge) -> Column:
-    """Combine each ``width`` neighbouring hashes; one value per complete window."""
-    out = hashes
-    for shift in range(1, width):
-        out = F.zip_with(out, F.slice(hashes, shift + 1, F.greatest(F.size(hashes), F.lit(1))), merge)
-    return F.slice(out, F.lit(1), F.greatest(F.size(hashes) - (width - 1), F.lit(0)))
+def _longer(windows: Column, lines: Column, width: int) -> Column:
+    """Windows of ``width`` lines from those that are one line shorter."""
+    grown = F.zip_with(windows, F.slice(lines, width, F.greatest(F.size(lines), F.lit(1))), lambda a, b: F.struct(
+        F.least(a["mark"], b["mark"]).alias("mark"), F.xxhash64(a["run"], b["run"]).alias("run"),
+        (a["words"] + b["words"]).alias("words")))
+    return F.slice(grown, F.lit(1), F.greatest(F.size(lines) - (width - 1), F.lit(0)))
 
 
-def line_windows(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """One row per window: document, first line, fingerprint, its line and hash of the whole run.
+def line_windows(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """One row per window: document, first line, width, fingerprint, its line and hash of the whole run.
 
-    Windows of empty lines alone are layout and have no row.
+    Windows without a word are layout and have no row.
     """
-    hashed = docs.where(F.col("text").isNotNull()).select(
+    rows = docs.where(F.col("text").isNotNull()).select(
         row_identity(F.col("doc_id"), F.col("text")).alias("who"),
-        F.transform(F.split("text", "\n"), lambda line: F.xxhash64(line)).alias("hashes"))
-    placed = F.transform("hashes", lambda h, i: F.struct(h.alias("mark"), i.alias("line")))
-    windows = hashed.select(
-        "who",
-        _fold(placed, min_run, lambda a, b: F.least(a, b)).alias("marks"),
-        _fold(F.col("hashes"), min_run, lambda a, b: F.xxhash64(a, b)).alias("runs"))
-    blank = reduce(F.xxhash64, [F.xxhash64(F.lit(""))] * min_run)
-    return windows.select("who", F.posexplode(F.arrays_zip("marks", "runs")).alias("start", "w")).where(
-        F.col("w.runs") != blank).select("who", "start", "w.marks.mark", "w.marks.line", F.col("w.runs").alias("run"))
-
-
-def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
+        F.transform(F.split("text", "\n"), lambda line, i: F.struct(
+            F.struct(F.xxhash64(line).alias("hash"), i.alias("line")).alias("mark"), F.xxhash64(line).alias("run"),
+            F.regexp_count(line, F.lit(NON_SPACE + "+")).alias("words"))).alias("w1"))
+    for width in range(2, min_run + 1):
+        rows = rows.withColumn(f"w{width}", _longer(F.col(f"w{width - 1}"), F.col("w1"), width))
+
+    def chosen(width: int) -> Column:
+        placed = F.transform(f"w{width}", lambda w, i: F.struct(i.alias("start"), F.lit(width).alias("width"), w.alias("w")))
+        return F.filter(placed, lambda p: p["w"]["words"] >= (1 if width == min_run else min_words))
+    windows = rows.select("who", F.explode(F.concat(*[chosen(k) for k in range(1, min_run + 1)])).alias("p"))
+    return windows.select("who", "p.start", "p.width", F.col("p.w.mark.hash").alias("mark"), "p.w.mark.line", "p.w.run")
+
+
+def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
     """Per document the numbers (from 0) of the lines that belong to a run seen earlier.
 
     Earlier means a smaller document id, then a smaller hash of the row, then an earlier line.
     """
-    windows = materialise(line_windows(docs, min_run), "line-windows")
+    windows = materialise(line_windows(docs, min_run, min_words), "line-windows")
     spot, place = F.xxhash64("who", "line"), F.struct("who", "start")
     shared = materialise(windows.groupBy("mark").agg(F.min(spot).alias("first"), F.max(spot).alias("last"))
                          .where("first < last").select("mark"), "line-marks")
@@ -58,19 +60,20 @@ def repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
         windows.join(shared, "mark").groupBy("run").agg(F.min(place).alias("first"), F.max(place).alias("last"))
         .where("first < last").select("run", "first"), "line-runs")
     later = windows.join(first, "run").where(place > F.col("first")).groupBy("who").agg(
-        F.collect_set("start").alias("starts"))
+        F.collect_set(F.struct("start", "width")).alias("runs"))
     return later.select("who", F.array_distinct(F.flatten(F.transform(
-        "starts", lambda s: F.sequence(s, s + (min_run - 1))))).alias("removed"))
+        "runs", lambda r: F.sequence(r["start"], r["start"] + r["width"] - 1)))).alias("removed"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN) -> DataFrame:
-    """``docs`` with every later copy of a run of ``min_run`` or more lines cut from ``text``.
+def drop_repeated_lines(docs: DataFrame, min_run: int = MIN_RUN, min_words: int = MIN_WORDS) -> DataFrame:
+    """``docs`` with every later copy of a run of lines cut from ``text``.
 
-    All columns and rows stay. Texts with fewer lines than a run, null and empty texts are unchanged,
-    and runs of empty lines alone stay; a text that consists of repeated runs alone becomes empty. Rows that repeat both id and text are
-    one document delivered twice: they get the same result and do not erase each other.
+    A run has ``min_run`` lines or ``min_words`` words, or more. All columns and rows stay. Null and empty
+    texts and runs without a word are unchanged; a text that consists of repeated runs alone becomes empty.
+    Rows that repeat both id and text are one document delivered twice: they get the same result and do
+    not erase each other.
     """
-    removed = materialise(repeated_lines(docs, min_run), "repeated-lines")
+    removed = materialise(repeated_lines(docs, min_run, min_words), "repeated-lines")
     marked = removed.select(F.col("who").alias("key"), "removed")
     rows = docs.select(F.struct("*").alias("doc"),
                        row_identity(F.col("doc_id"), F.col("text")).alias("who"))
