@@ -8,7 +8,9 @@ so nothing is ever materialised as a dense summing matrix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from kairos.operators.panel import quarter_end
@@ -52,20 +54,24 @@ def with_history(panel: DataFrame, before: str) -> DataFrame:
             .drop("_start"))
 
 
-def quarterly_rollup(panel: DataFrame, nodes: DataFrame) -> DataFrame:
+def quarterly_rollup(panel: DataFrame, nodes: DataFrame,
+                     regressors: dict[str, Callable[[str], Column]] | None = None) -> DataFrame:
     """Sums branch months into quarters, then into regions and the total.
 
-    Negative observations count as zero before summing. One grouping-sets
+    Negative observations count as zero before summing. ``regressors`` names further columns with the
+    aggregate that rolls each up; their nulls count as zero too. One grouping-sets
     aggregate over ``(region, series_id)`` yields all three levels from a single shuffle;
     partial aggregation keeps a dominant region from landing in one task
     unreduced.
     """
     leaves = (panel.join(nodes.select("series_id", "region"), "series_id")
               .select("region", "series_id", quarter_end(F.col("ds")).alias("ds"),
-                      F.greatest(F.col("y"), F.lit(0.0)).alias("y")))
+                      F.greatest(F.col("y"), F.lit(0.0)).alias("y"),
+                      *[F.coalesce(F.col(c), F.lit(0)).alias(c) for c in regressors or ()]))
     rolled = (leaves.groupingSets([["region", "series_id", "ds"], ["region", "ds"], ["ds"]],
                                   "region", "series_id", "ds")
-              .agg(F.sum("y").alias("y"), F.grouping_id().alias("_g")))
+              .agg(F.sum("y").alias("y"), F.grouping_id().alias("_g"),
+                   *[combine(c).alias(c) for c, combine in (regressors or {}).items()]))
     # grouping_id bits: region=4, series_id=2, ds=1.
     return (rolled.where(F.col("_g").isin(0, 2, 6))
             .select(F.when(F.col("_g") == 0, "branch").when(F.col("_g") == 2, "region")
@@ -73,7 +79,7 @@ def quarterly_rollup(panel: DataFrame, nodes: DataFrame) -> DataFrame:
                     F.when(F.col("_g") == 0, F.col("series_id"))
                     .when(F.col("_g") == 2, F.col("region"))
                     .otherwise(F.lit(TOTAL_ID)).alias("unique_id"),
-                    "ds", "y"))
+                    "ds", "y", *(regressors or ())))
 
 
 def base_forecasts(rollup: DataFrame, train_end: str, models: tuple[str, ...] = ("Median",)) -> DataFrame:

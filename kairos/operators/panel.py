@@ -126,17 +126,19 @@ def last_observed(panel: DataFrame, cols: list[str], key: str = "series_id") ->
 
 
 def complete_future_regressors(panel: DataFrame, plans: DataFrame, horizon: int = 12,
-                               cols: list[str] | None = None,
-                               key: str = "series_id") -> DataFrame:
+                               cols: list[str] | None = None, key: str = "series_id",
+                               months: list[str] | None = None) -> DataFrame:
     """Regressors over each series' horizon: the plan's value, else the last panel value.
 
+    The horizon is the ``horizon`` months after the series' last row, or the given ``months`` for all series.
     Both sides are keyed by series, so the horizon, the plans and the last
     panel row meet in joins on the series key; no table is collected.
     """
     cols = cols or REGRESSORS
     last = last_observed(panel, cols, key)
-    horizon_rows = future_months(last.select(key, "last_ds", *[F.col(c).alias(f"_last_{c}") for c in cols]),
-                                 horizon, key)
+    last = last.select(key, "last_ds", *[F.col(c).alias(f"_last_{c}") for c in cols])
+    horizon_rows = future_months(last, horizon, key) if months is None else last.withColumn(
+        "ds", F.explode(F.array(*[F.lit(month).cast("timestamp_ntz") for month in months])))
     plan = latest_plans(plans, key).select(key, "ds", *[F.col(c).alias(f"_plan_{c}") for c in cols])
     joined = horizon_rows.join(plan, [key, "ds"], "left")
     out = []

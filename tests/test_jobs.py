@@ -127,3 +127,53 @@ def test_forecast_columns_are_picked_by_name_or_place(spark, sf_small):
     by_name = HQ.hierarchy_forecast_table(spark, sf_small, containing="top_down")
     assert by_name.columns == [*keys, "naive_top_down", "median_top_down"]
     assert HQ.hierarchy_forecast_table(spark, sf_small, positions=[0, -1]).columns == [*keys, "naive", "median_middle_out"]
+
+
+def test_hierarchy_plan_adds_up_and_a_rerun_replaces_it(spark, sf_small):
+    nodes = read_table(spark, sf_small, "series_nodes")
+    panel = PQ.load_panel(spark, sf_small)
+    table = scratch_path(spark, "plan-test")
+    for _ in range(2):
+        plan = J.plan_hierarchy(panel, read_table(spark, sf_small, "planned_inputs"), nodes, table)
+    rows = {(r["unique_id"], r["ds"].month, r["method"]): r for r in plan.collect()}
+    names = {r["unique_id"] for r in HQ.hierarchy_rollup(spark, sf_small).select("unique_id").distinct().collect()}
+    assert plan.count() == len(rows) == len(names) * 4 * 2
+    regions = {}
+    for node in nodes.collect():
+        if node["series_id"] in names:
+            regions.setdefault(node["region"], []).append(node["series_id"])
+    for month in (3, 6, 9, 12):
+        for method in J.PLAN_METHODS:
+            value = lambda name: rows[name, month, method]["yhat"]
+            for parent, children in [("total", list(regions)), *regions.items()]:
+                assert abs(value(parent) - sum(map(value, children))) <= 1e-6 * max(1.0, abs(value(parent)))
+        assert rows["total", month, "top_down"]["yhat"] == rows["total", month, "top_down"]["base"]
+
+
+def test_plan_takes_regressors_of_all_months_of_the_year(spark):
+    # Made-up branches: one closed in November, one has a plan for a single month.
+    panel = spark.createDataFrame(
+        [("a", "2025-10-01", 5.0, 1, 2.0), ("a", "2025-11-01", -1.0, 0, 3.0), ("b", "2025-12-01", 7.0, None, None)],
+        "series_id string, ds string, y double, is_holiday int, advertisement_spend double").withColumn(
+        "ds", F.col("ds").cast("timestamp_ntz"))
+    plans = spark.createDataFrame([(1, "b", "2026-12-01", 1, 10.0, "2025-12-01")],
+                                  "plan_id long, series_id string, ds string, is_holiday int, advertisement_spend double, "
+                                  "planned_at string").withColumn("ds", F.col("ds").cast("timestamp_ntz"))
+    tree = spark.createDataFrame([("a", "R"), ("b", "R")], "series_id string, region string")
+    quarters = J.planned_quarters(panel, plans, tree)
+    got = {(r["unique_id"], str(r["ds"])[:10]): (r["y"], r["advertisement_spend"], r["is_holiday"]) for r in quarters.collect()}
+    assert len(got) == 4 * 5
+    assert got["a", "2025-12-31"] == (5.0, 5.0, 1) and got["total", "2025-12-31"] == (12.0, 5.0, 1)
+    assert got["a", "2026-12-31"] == (None, 9.0, 0) and got["b", "2026-12-31"] == (None, 10.0, 1)
+    assert got["R", "2026-12-31"] == (None, 19.0, 1) and got["b", "2026-03-31"] == (None, 0.0, 0)
+    base = {(r["unique_id"], r["ds"].month): r["base"] for r in J.forecast_planned_quarters(quarters).collect()}
+    assert {base["a", m] for m in (3, 6, 9, 12)} == {5.0}
+
+
+def test_a_cut_of_a_grown_budget_does_not_undo_the_growth(spark):
+    # Made-up node: sales and advertising both grow for ten years, then the plan halves advertising.
+    rows = [("total", "total", f"{2016 + i // 4}-{3 * (i % 4) + 3:02d}-28", 1000.0 + 20 * i + (40, 10, -30, -20)[i % 4] + 7 * (i * i % 5)
+             if i < 40 else None, 100.0 + 2 * i + 3 * (i * i % 7) if i < 40 else 90.0, 1) for i in range(44)]
+    quarters = spark.createDataFrame(rows, "level string, unique_id string, ds string, y double, advertisement_spend double, "
+                                     "is_holiday int").withColumn("ds", F.col("ds").cast("timestamp_ntz"))
+    assert all(1500 < r["base"] < 2100 for r in J.forecast_planned_quarters(quarters).collect())
