@@ -34,7 +34,7 @@ KINDS = {
     "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}|(?<![\d(-])\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?![\d-])",
     "number": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
     "key": r"(?<![\p{L}\p{N}])(?:AKIA|ghp_|sk-|pk-)[A-Za-z0-9_-]{16,}",
-    "secret": r"(?<![\p{L}\p{N}])(?=[a-f]*\d)[0-9a-f]{32,64}(?![\p{L}\p{N}])",
+    "secret": r"(?<![\p{L}\p{N}])(?=[A-Fa-f]*\d)[0-9A-Fa-f]{32,64}(?![\p{L}\p{N}])",
     "card": r"(?<![\d.])\d(?:[ -]?\d){12,18}(?!\d)",
     "address": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "name": rf"(?<!\p{{L}})(?:{_TITLE})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?",
@@ -126,7 +126,7 @@ def _in_format(kind: Column, surface: Column, surrogate: Column) -> Column:
     ).otherwise(F.struct(F.concat(acc["out"], c).alias("out"), acc["rest"].alias("rest"))))["out"]
     title = F.regexp_extract(surface, rf"^(?:{_TITLE})\.? ", 0)
     return (F.when(kind.isin("phone", "card", "number"), filled).when(kind == "name", F.concat(title, surrogate))
-            .when(surface == F.upper(surface), F.when(kind.isin("email", "key"), F.upper(surrogate)).otherwise(surrogate))
+            .when(surface == F.upper(surface), F.when(kind.isin("email", "key", "secret"), F.upper(surrogate)).otherwise(surrogate))
             .otherwise(surrogate))
 
 

@@ -41,6 +41,16 @@ def test_surrogates_are_consistent_and_distinct(spark):
     assert not re.search("Smith|Weber|10.1.2.3|4111", out[1].text + out[2].text.replace(name[1], ""))
 
 
+def test_hexadecimal_secrets_in_either_case(spark):
+    # a token made up for the test
+    token = "0A1B2C3D4E5F" * 3 + "ABCD"
+    docs = spark.createDataFrame([(1, f'TOKEN = "{token}"'), (2, f"token: {token.lower()}"), (3, f"{token[:20]}{token[20:].lower()}")],
+                                 "doc_id long, text string")
+    out = {r.doc_id: r.text for r in replace_entities(docs, "k").collect()}
+    upper, lower = re.fullmatch(r'TOKEN = "([0-9A-F]{40})"', out[1]), re.fullmatch("token: ([0-9a-f]{40})", out[2])
+    assert upper[1].lower() == lower[1] == out[3].lower() != token.lower()
+
+
 def test_surrogates_survive_collisions(spark):
     # the first digit stays, so 25 numbers share 100 possible surrogates, 25 of which are real values
     entities = spark.createDataFrame([("number", f"1{i:02d}", "") for i in range(25)],
