@@ -8,6 +8,7 @@ tokens fetch its candidate rules, and only those run their expression.
 from __future__ import annotations
 
 import re
+from itertools import permutations
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -37,10 +38,23 @@ def site_rule(name: str, verdict: str) -> UrlRule:
                    tuple(re.findall(r"[a-z0-9]+", host)) + tuple(bounded), True)
 
 
-def topic_rule(*words: str) -> UrlRule:
-    """Block hosts in which the words stand next to each other as one hyphenated label."""
-    label = "-".join(words)
-    return UrlRule(label, "block", rf"^([^/]*\.)?{re.escape(label)}\.", words)
+def topic_rule(words: str, unless: str = "") -> UrlRule:
+    """Block hosts that hold all the words, in any order and position, and paths with them as one segment.
+
+    A host that also holds a word of ``unless`` is allowed; such ambiguous words say nothing in a path. The
+    last segment counts in lower case only: encyclopedias write the titles of their articles with a capital.
+    """
+    parts = tuple(words.split())
+
+    def held(options: str) -> str:
+        return rf"[^/]*(?<![a-z0-9])(?:{options})(?![a-z0-9])"
+    pattern = "^" + "".join(f"(?={held(word)})" for word in parts)
+    if unless:
+        pattern += f"(?!{held('|'.join(unless.split()))})"
+    else:
+        segment = "|".join("[-_]".join(order) for order in permutations(parts))
+        pattern += rf"|/(?:(?i:{segment})/|(?:{segment})(?:\.[a-z]+)?$)"
+    return UrlRule("-".join(parts), "block", pattern, parts)
 
 
 SITE_RULES = (
@@ -49,11 +63,25 @@ SITE_RULES = (
     site_rule("example.com/de/", "block"),
     site_rule("org/fr/", "allow"),
 )
-# Host labels of advertising, gambling, adult, pharmacy and link-farm sites.
-TOPIC_RULES = (
-    topic_rule("ads", "track"), topic_rule("spam", "farm"), topic_rule("casino", "win"),
-    topic_rule("adult", "x"), topic_rule("cheap", "pills"), topic_rule("free", "bets"),
-)
+# Words of hosts that inform about a topic or guard against it.
+INFORMING = ("ac anti blocker care checker college edu education filter gov health help learning literacy "
+             "prevention report research school stop therapy university")
+# Words that state a topic by themselves or together, and words that do so unless the host informs about it.
+TOPICS = {
+    "advertising": (("ads", "adserver", "adservers", "adservice", "adclick", "adtrack", "popads", "popunder", "ad server",
+                     "ad click", "ad track", "ad tracker", "banner click", "banner track", "click track"),
+                    ("advert", "adverts", "advertising", "clicktracker")),
+    "gambling": (("casino", "casinos", "poker", "roulette", "blackjack", "jackpot", "jackpots", "betting", "bets",
+                  "sportsbook", "bookmaker", "bookmakers", "free bet", "live bet", "online bet", "sports bet", "bet win",
+                  "free slots", "online slots", "slots win"), ("gambling", "gamble")),
+    "adult": (("porn", "porno", "xxx", "hentai", "camgirls", "sexcams", "sex cams", "sex chat", "sex videos", "adult cams",
+               "adult chat", "adult dating", "adult videos"), ("adult", "erotic", "escorts", "nude", "sex")),
+    "pharmacy": (("viagra", "cialis", "levitra", "cheap pills", "buy pills", "diet pills", "cheap meds", "buy meds",
+                  "online meds", "online pharmacy"), ("pills", "meds", "pharmacy", "drugstore")),
+    "link farms": (("link farm", "links farm", "seo farm", "spam farm", "buy backlinks", "buy links"), ("spam", "backlinks")),
+}
+TOPIC_RULES = tuple(rule for clear, ambiguous in TOPICS.values() for rule in (
+    *map(topic_rule, clear), *(topic_rule(word, INFORMING) for word in ambiguous)))
 
 
 def host_of(url: Column) -> Column:
@@ -67,7 +95,7 @@ def path_of(url: Column) -> Column:
 
 
 def _tokens(address: Column) -> Column:
-    return F.array_distinct(F.array_remove(F.split(address, r"[^A-Za-z0-9]+"), ""))
+    return F.array_distinct(F.array_remove(F.split(F.translate(address, UPPER, LOWER), r"[^a-z0-9]+"), ""))
 
 
 def match_urls(pages: DataFrame, rules: tuple[UrlRule, ...]) -> DataFrame:

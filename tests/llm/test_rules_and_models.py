@@ -26,6 +26,19 @@ def test_urls(spark):
     assert judge_urls(pages.limit(0)).count() == 0
 
 
+def test_topics_on_any_host_and_path(spark):
+    blocked = ["casino-royal.example.com/", "online-casino.example.com/a", "my.poker.example.org", "win.big-casino.io/x",
+               "pills-cheap.example.com/", "www.adult-zone.example.com/", "track.ads.example.com/1", "canada-pharmacy.example.com/",
+               "farm-of-links.example.com/", "a.example.com/casino/1", "a.example.com/en/Casino/1", "a.example.com/en/poker",
+               "a.example.com/pills-cheap/1", "a.example.com/viagra.html"]
+    allowed = ["casinova.example.com/", "adult-education.example.com/", "anti-spam.example.com/", "pharmacy.college.edu/",
+               "a.example.com/wiki/Casino", "a.example.com/casino-fire-in-town/", "a.example.com/x?q=/casino/", "farm.example.com/",
+               "a.example.com/adult/", "uploads.example.com/"]
+    pages = spark.createDataFrame([(i, f"https://{u}") for i, u in enumerate(blocked + allowed)], "page_id long, url string")
+    verdicts = {(blocked + allowed)[r.page_id]: r.verdict for r in judge_urls(pages, site_rules=()).collect()}
+    assert verdicts == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+
+
 def test_surrogates_are_consistent_and_distinct(spark):
     # all personal data here is made up for the test
     docs = spark.createDataFrame([
