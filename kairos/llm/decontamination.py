@@ -79,6 +79,12 @@ def tile(doc: np.ndarray, item: np.ndarray, min_match: int) -> list[tuple[int, i
     return tiles
 
 
+def _reach(ids: np.ndarray, other: np.ndarray, width: int) -> int:
+    """How many tokens stand in passages of ``width`` tokens that also occur in the other text."""
+    shared = np.flatnonzero(np.isin(_running(ids, width), _running(other, width)))
+    return len(np.unique(shared[:, None] + np.arange(width)))
+
+
 class LeakFinder:
     """Compares texts with one block of test items; sent to the executors as it is."""
 
@@ -119,9 +125,9 @@ class LeakFinder:
         for k in sorted(found):
             item_id, item = self.items[k]
             width = min(self.min_match, len(item))
-            shared = np.flatnonzero(np.isin(_running(item, width), _running(ids, width)))
-            reach = len(np.unique(shared[:, None] + np.arange(width)))
-            if reach < self.min_coverage * len(item):
+            if _reach(item, ids, width) < self.min_coverage * len(item):
+                continue
+            if width < self.min_match and _reach(ids, item, width) < self.min_coverage * len(ids):
                 continue
             tiles = tile(ids, item, width)
             covered = sum(n for _, _, n in tiles)
@@ -167,7 +173,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, min_match: int = MIN_MATCH
     """One row per document row and test item leaked into it, with the share of the item covered.
 
     Tokens are runs of word characters without regard to case. Items shorter than ``min_match``
-    tokens must occur whole; null and empty items and texts match nothing. Repeated document rows are
+    tokens are common phrases: they must occur whole and make up ``min_coverage`` of the text too. Null and empty items and texts match nothing. Repeated document rows are
     all reported. Test items are compared in blocks of about ``block_bytes``, each sent to the
     executors and held against every whole text.
     """
