@@ -22,7 +22,7 @@ SURROGATE_KEY, DEFAULT_KEY = "spark.kairos.surrogateKey", "not-secret"
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without later copies of line runs of three lines or fifty words, or more."""
+    """Documents without later copies of lines of six words and of runs of three lines or fifty words, or more."""
     return drop_repeated_lines(documents(spark, data_dir))
 
 
