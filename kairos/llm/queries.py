@@ -15,7 +15,10 @@ from kairos.llm.quality_classifier import score_quality
 from kairos.llm.quality_rules import judge_texts
 from kairos.llm.repeated_passages import remove_repeats
 from kairos.llm.surrogates import replace_entities
+from kairos.llm.token_alignment import align_tokenizers
+from kairos.llm.toxicity import score_toxicity
 from kairos.llm.url_rules import judge_urls
+from kairos.llm.vector_codes import encode_vectors
 
 # Name of the setting that holds the secret key of the surrogates, and the key without it.
 SURROGATE_KEY, DEFAULT_KEY = "spark.kairos.surrogateKey", "not-secret"
@@ -71,3 +74,18 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
     return find_near_duplicates(documents(spark, data_dir))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learned toxicity score of every document."""
+    return score_toxicity(documents(spark, data_dir), read_table(spark, data_dir, "labels"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document."""
+    return align_tokenizers(documents(spark, data_dir))[0]
+
+
+def vector_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every complete embedding as a 16-byte code, with its error."""
+    return encode_vectors(read_table(spark, data_dir, "embeddings"))
