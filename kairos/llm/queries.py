@@ -53,7 +53,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What stays of every document once all passages of 400 bytes that occur twice are cut."""
     return remove_repeats(documents(spark, data_dir)).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("low").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+        F.size("low").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"))
 
 
 def private_data_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
