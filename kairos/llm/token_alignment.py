@@ -7,6 +7,7 @@ alignment depends on its token ids alone, and words recur, so most windows are l
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import json
 import os
@@ -170,6 +171,8 @@ def _aligner(folder: str) -> Aligner:
 def _align_batches(folder: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(folder)
+        # windows form no cycles, and searching hundreds of thousands of them for some takes a tenth of the time
+        gc.disable()
         for batch in batches:
             texts = (v.as_py() or "" for v in batch.column("text"))
             for start, part in in_slices(texts, 1 << 21):
