@@ -13,6 +13,7 @@ from pyspark.sql.window import Window
 
 from kairos.operators import hierarchy as H
 from kairos.operators.profile import pick_columns, strict_pivot
+from kairos.operators.tree import least_squares
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, load_values
 from kairos.session import materialise
 from kairos.sources.tables import read_table
@@ -98,6 +99,20 @@ def middle_out_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return _reconcile_query(spark, data_dir, "middle_out")
 
 
+def least_squares_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median base forecasts made coherent by changing all nodes' forecasts as little as possible.
+
+    A node's change counts less the more branches lie beneath it. Results may be negative.
+    """
+    base = materialise(H.base_forecasts(load_trained_rollup(spark, data_dir), TRAIN_END), "base-forecasts")
+    parents = H.node_parents(read_table(spark, data_dir, "series_nodes")).select("level", "unique_id", "parent_id")
+    depth = F.array_position(F.array(*[F.lit(level) for level in H.LEVELS]), F.col("level")).cast("int") - 1
+    nodes = base.join(parents, ["level", "unique_id"]).withColumn("depth", depth)
+    found = least_squares(nodes, len(H.LEVELS) - 1, []).withColumnRenamed("yhat", "reconciled")
+    return H.over_horizon(base.join(found, "unique_id"), H.horizon_quarters(HORIZON_YEAR)).select(
+        "level", "unique_id", "ds", "base", "reconciled")
+
+
 # Median base forecasts per node with parent links, shared by the reconciliation SQL.
 BASE_CTE = f"""{ROLLUP_CTE},
 base AS (

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 
 TABLES = ["series_points", "series_nodes", "planned_inputs", "passengers", "members", "posts",
-          "post_edits", "trial_log", "alert_feeds", "uploads", "shipments"]
+          "post_edits", "trial_log", "alert_feeds", "uploads", "shipments", "orders", "customer", "nation", "region"]
 
 
 def data_root() -> str:
