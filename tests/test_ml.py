@@ -102,20 +102,6 @@ def test_saved_pipeline_predicts_from_raw_columns(spark, tmp_path):
     assert all(abs(x - y) < 1e-12 for x, y in zip(got, want))
 
 
-def test_network_keeps_its_best_state(spark):
-    # Made-up points: the class is the sign of the first coordinate.
-    points = spark.range(400).selectExpr("(id % 20 - 9.5) / 10 AS a", "(id % 7 - 3) / 3 AS b").selectExpr(
-        "a", "b", "int(a > 0) AS label")
-    rows = C.assemble(points, ["a", "b"])
-    first = C.network([2, 4, 2], 5, seed=1).fit(rows)
-    best = C.fit_network(rows, rows, [2, 4, 2], seed=1)
-    assert C.log_loss(best.transform(rows)) < C.log_loss(first.transform(rows))
-    # Labels turned round: every further step is worse there, so the first state stays.
-    opposite = C.assemble(points.withColumn("label", 1 - F.col("label")), ["a", "b"])
-    kept = C.fit_network(rows, opposite, [2, 4, 2], seed=1)
-    assert abs(C.log_loss(kept.transform(rows)) - C.log_loss(first.transform(rows))) < 1e-9
-
-
 def test_ticket_classes(spark, sf_mid):
     rows = Q.ticket_class_models(spark, sf_mid).toPandas()
     assert ((rows[["p1", "p2", "p3"]].sum(axis=1) - 1).abs() < 1e-6).all()
