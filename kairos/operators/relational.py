@@ -57,8 +57,8 @@ def apply_edits(posts: DataFrame, edits: DataFrame) -> DataFrame:
         F.max(F.col("op") == "publish").alias("_published"),
         F.min_by(F.struct("author_id", "edited_at"), _when_op("upsert", F.col("_ord"))).alias("_creator"))
     state = last_del.join(changes, "post_id", "left")
-    merged = posts.join(state, "post_id", "full")
-    existed = F.col("created_at").isNotNull() & F.col("_last_del").isNull()
+    merged = posts.withColumn("_stored", F.lit(True)).join(state, "post_id", "full")
+    existed = F.col("_stored").isNotNull() & F.col("_last_del").isNull()
     created = ~existed & F.col("_creator").isNotNull()
     published = F.coalesce(F.col("_published"), F.lit(False))
     return merged.where(existed | created).select(

@@ -17,6 +17,7 @@ from kairos.functions import passengers as PF
 from kairos.operators import profile as PR
 from kairos.operators.ranking import group_sizes, rank_in_groups
 from kairos.session import scratch_path
+from kairos.sources.csv_files import read_csv, write_csv
 from kairos.sources.tables import SCHEMAS, read_table
 
 SEED = 42
@@ -398,21 +399,8 @@ FROM g JOIN l USING (column_name) GROUP BY g.column_name, g.point, g.x, g.n, g.h
 """
 
 
-def csv_roundtrip(df: DataFrame, path: str, schema) -> DataFrame:
-    """Write ``df`` as CSV with a header, then read the files back with ``schema``.
-
-    Fields holding the separator, quotes or line breaks are quoted and
-    inner quotes doubled. Null is written as ``\\N``, so an empty string stays
-    one, and blanks around a value are kept.
-    """
-    common = {"header": "true", "quote": '"', "escape": '"', "nullValue": "\\N", "encoding": "UTF-8",
-              "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
-    df.write.mode("errorifexists").options(**common, emptyValue='""').csv(path)
-    return (df.sparkSession.read.schema(schema)
-            .options(**common, emptyValue="", multiLine="true").csv(path))
-
-
 def passenger_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passengers exported as CSV and read back with the declared schema."""
     path = os.path.join(scratch_path(spark, "passengers-csv"), "passengers")
-    return csv_roundtrip(load_passengers(spark, data_dir), path, SCHEMAS["passengers"])
+    write_csv(load_passengers(spark, data_dir), path)
+    return read_csv(spark, path, SCHEMAS["passengers"])

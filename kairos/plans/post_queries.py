@@ -46,7 +46,8 @@ def published_post_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     now = F.lit(LISTING_NOW).cast("timestamp_ntz")
     live = posts.where(F.col("published_at").isNotNull() & (F.col("published_at") <= now))
     ranked = rank_in_groups(live, [], ["published_at", "post_id"], "rank")
-    authors = members.select(F.col("member_id").alias("author_id"), F.col("name").alias("author_name"))
+    # one name per member, so that a member delivered twice does not repeat the posts
+    authors = members.groupBy(F.col("member_id").alias("author_id")).agg(F.min("name").alias("author_name"))
     return (ranked.join(authors, "author_id", "left")
             .select(F.col("rank").cast("int").alias("rank"), "post_id", "published_at", "title",
                     "author_name", preview(F.col("body")).alias("preview")))
@@ -56,7 +57,7 @@ PUBLISHED_POST_LISTING_SQL = f"""
 SELECT (row_number() OVER (ORDER BY published_at, post_id))::INTEGER AS rank, post_id, published_at, title,
        m.name AS author_name,
        CASE WHEN length(body) <= 30 THEN body ELSE substr(body, 1, 29) || '{ELLIPSIS}' END AS preview
-FROM posts p LEFT JOIN members m ON m.member_id = p.author_id
+FROM posts p LEFT JOIN (SELECT member_id, min(name) AS name FROM members GROUP BY member_id) m ON m.member_id = p.author_id
 WHERE published_at IS NOT NULL AND published_at <= TIMESTAMP '{LISTING_NOW}'
 """
 
@@ -67,7 +68,7 @@ def visible_posts(posts: DataFrame, viewer_id) -> DataFrame:
         return posts.where(F.coalesce(F.col("is_published"), F.lit(False))).select(
             F.lit(-1).cast("long").alias("viewer"), "post_id", F.lit(False).alias("can_edit"))
     return posts.select(F.lit(viewer_id).cast("long").alias("viewer"), "post_id",
-                        (F.col("author_id") == F.lit(viewer_id)).alias("can_edit"))
+                        F.col("author_id").eqNullSafe(F.lit(viewer_id)).alias("can_edit"))
 
 
 def visible_posts_for_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,7 +81,7 @@ def visible_posts_for_viewer(spark: SparkSession, data_dir: str) -> DataFrame:
 VISIBLE_POSTS_FOR_VIEWER_SQL = """
 SELECT -1::BIGINT AS viewer, post_id, false AS can_edit FROM posts WHERE coalesce(is_published, false)
 UNION ALL
-SELECT (SELECT min(author_id) FROM posts), post_id, author_id = (SELECT min(author_id) FROM posts) FROM posts
+SELECT (SELECT min(author_id) FROM posts), post_id, author_id IS NOT DISTINCT FROM (SELECT min(author_id) FROM posts) FROM posts
 """
 
 

@@ -88,7 +88,9 @@ def daily_route_panel(shipments: DataFrame) -> DataFrame:
         F.coalesce(F.sum("cost"), F.lit(0.0)).alias("y"), F.count(F.lit(1)).alias("shipments"))
     span = shipments.groupBy("route").agg(F.min("ship_date").alias("_a"), F.max("ship_date").alias("_b"))
     days = span.select("route", F.explode(F.sequence("_a", "_b")).alias("ship_date"))
-    return (days.join(daily, ["route", "ship_date"], "left")
+    # shipments without a route are a series of their own
+    totals = daily.withColumnsRenamed({"route": "_route", "ship_date": "_day"})
+    return (days.join(totals, F.col("route").eqNullSafe(F.col("_route")) & (F.col("ship_date") == F.col("_day")), "left")
             .select(F.col("route").alias("unique_id"), F.col("ship_date").cast("timestamp_ntz").alias("ds"),
                     F.coalesce("y", F.lit(0.0)).alias("y"),
                     F.coalesce("shipments", F.lit(0)).cast("long").alias("shipments")))
@@ -105,7 +107,7 @@ d AS (SELECT route, ship_date, coalesce(sum(cost), 0.0) AS y, count(*) AS n FROM
 sp AS (SELECT route, min(ship_date) AS a, max(ship_date) AS b FROM s GROUP BY route),
 cal AS (SELECT route, unnest(generate_series(a::TIMESTAMP, b::TIMESTAMP, INTERVAL 1 DAY)) AS ds FROM sp)
 SELECT cal.route AS unique_id, cal.ds, coalesce(d.y, 0.0) AS y, coalesce(d.n, 0)::BIGINT AS shipments
-FROM cal LEFT JOIN d ON d.route = cal.route AND d.ship_date = cal.ds::DATE
+FROM cal LEFT JOIN d ON d.route IS NOT DISTINCT FROM cal.route AND d.ship_date = cal.ds::DATE
 """
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sqlcheck import assert_same_rows, data_root, duck
 from kairos.plans import passenger_queries as Q
+from kairos.sources.csv_files import read_csv, write_csv
 
 CASES = [
     (Q.passenger_titles, Q.PASSENGER_TITLES_SQL),
@@ -108,5 +109,6 @@ def test_csv_roundtrip_odd_strings(spark, tmp_path):
     rows = [(1, 1, 'A, "B"', "male", None, 0, 0, "X\nY", 7.25, "", None, None),
             (2, 1, "  lead and trail ", "male", None, 0, 0, " ", 7.25, None, None, None)]
     df = spark.createDataFrame(rows, schema)
-    back = Q.csv_roundtrip(df, str(tmp_path / "p"), schema)
+    write_csv(df, str(tmp_path / "p"))
+    back = read_csv(spark, str(tmp_path / "p"), schema)
     assert sorted(back.collect(), key=lambda r: r.passenger_id) == df.collect()
