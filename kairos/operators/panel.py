@@ -150,6 +150,28 @@ def complete_future_regressors(panel: DataFrame, plans: DataFrame, horizon: int
     return joined.select(key, "ds", *out)
 
 
+def complete_by_position(panel: DataFrame, plans: DataFrame, position: str, horizon: int = 12,
+                         cols: list[str] | None = None, key: str = "series_id", strict: bool = False) -> DataFrame:
+    """Regressors over each series' horizon from plans without dates: row i belongs to horizon month i.
+
+    ``position`` numbers a series' plan rows from 0 and must not repeat. Rows beyond the horizon and plans of
+    unknown series are ignored; months without a row, and null values, take the series' last panel value.
+    ``planned`` tells whether the month got a row. A regressor column that the plans lack counts as null, or
+    is an error if ``strict``.
+    """
+    cols = cols or REGRESSORS
+    absent = [c for c in cols if c not in plans.columns]
+    if absent and strict:
+        raise ValueError(f"the plans lack the regressor columns {absent}")
+    last = last_observed(panel, cols, key).select(key, "last_ds", *[F.col(c).alias(f"_last_{c}") for c in cols])
+    rows = plans.select(F.col(key), (F.col(position) + 1).cast("int").alias("step"), F.lit(True).alias("_planned"),
+                        *[(F.lit(None) if c in absent else F.col(c)).alias(f"_plan_{c}") for c in cols])
+    joined = future_months(last, horizon, key).join(rows, [key, "step"], "left")
+    values = {c: F.coalesce(F.col(f"_plan_{c}"), F.col(f"_last_{c}")) for c in cols}
+    return joined.select(key, "ds", *[(normalise_category(v) if c == "category_var" else v).alias(c) for c, v in values.items()],
+                         F.col("_planned").isNotNull().alias("planned"))
+
+
 def time_index(panel: DataFrame, horizon: int = 12, key: str = "series_id") -> DataFrame:
     """``t`` = 0-based position of each row, continued over ``horizon`` future months."""
     hist = (panel.withColumn("t", (F.row_number().over(Window.partitionBy(key).orderBy("ds")) - 1)

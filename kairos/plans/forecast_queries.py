@@ -17,6 +17,7 @@ from kairos.models import stattests as ST
 from kairos.operators import forecasting as FC
 from kairos.operators import panel as P
 from kairos.operators import tuning as TU
+from kairos.operators.model_set import geometric_mean, naive, register_models, seasonal_naive
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, HORIZON, load_panel, load_values
 from kairos.plans.shipment_queries import daily_route_panel, load_shipments
 from kairos.plans.trial_queries import load_trials
@@ -120,6 +121,28 @@ def multi_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive.unionByName(arima)
 
 
+def forecast_model_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three named models on every series from one SQL query; why a model failed is written as a table."""
+    register_models(spark, "forecast_models", {"naive": naive, "seasonal_naive": seasonal_naive, "geometric_mean": geometric_mean}, HORIZON)
+    rows = materialise(spark.sql("SELECT * FROM forecast_models(TABLE({panel}) PARTITION BY series_id ORDER BY ds)",
+                                 panel=load_values(spark, data_dir).select("series_id", "ds", "y")), "model-set")
+    rows.where("status = 'failed'").select("series_id", "model", "reason").distinct().write.parquet(scratch_path(spark, "failed-models"))
+    return rows.drop("reason")
+
+
+FORECAST_MODEL_SET_SQL = f"""
+WITH {CLEAN_PANEL_CTE},
+last AS (SELECT series_id, max(ds) AS last_ds, max_by(y, ds) AS last_y, min(y) AS low,
+                exp(avg(ln(greatest(y, 1e-300)))) AS mean FROM clean GROUP BY series_id),
+h AS (SELECT *, last_ds + to_months(k) AS fds FROM last, range(1, 13) t(k)),
+s AS (SELECT h.series_id, h.fds, c.y, count(c.y) OVER (PARTITION BY h.series_id) AS n
+      FROM h LEFT JOIN clean c ON c.series_id = h.series_id AND c.ds = h.fds - to_months(12))
+SELECT series_id, 'naive' AS model, fds AS ds, last_y AS yhat, 'ok' AS status FROM h
+UNION ALL SELECT series_id, 'seasonal_naive', fds, CASE WHEN n = 12 THEN y END, CASE WHEN n = 12 THEN 'ok' ELSE 'failed' END FROM s
+UNION ALL SELECT series_id, 'geometric_mean', fds, CASE WHEN low > 0 THEN mean END, CASE WHEN low > 0 THEN 'ok' ELSE 'failed' END FROM h
+"""
+
+
 def _search_log(spark: SparkSession, data_dir: str, kind: str) -> DataFrame:
     """Runs the per-series search and returns its trial log, appended under the shared root."""
     if kind == "additive":

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from kairos.operators import relational as R
 from kairos.operators.ranking import rank_in_groups
 from kairos.session import scratch_path
+from kairos.sources.named_tables import NamedTables
 from kairos.sources.tables import read_table
 
 LISTING_NOW = "2025-12-31 00:00:00"
@@ -207,3 +208,39 @@ SELECT DISTINCT * FROM (
             WHERE lower(trim(email)) IN (SELECT lower(trim(email)) FROM members WHERE email IS NOT NULL
                                          GROUP BY 1 HAVING count(DISTINCT member_id) > 1))
 """
+
+
+LATER_POSTS = "2025-01-01"
+
+
+def author_report(members: DataFrame, posts: DataFrame) -> DataFrame:
+    """Each member's posts: how many, how many published, and the latest one's time and title."""
+    latest = F.max_by(F.struct("created_at", "title"), F.struct("created_at", "post_id"))
+    written = posts.groupBy(F.col("author_id").alias("member_id")).agg(
+        F.count(F.lit(1)).alias("posts"), F.count_if(F.coalesce("is_published", F.lit(False))).alias("published"), latest.alias("_last"))
+    return members.select("member_id").join(written, "member_id", "left").select(
+        "member_id", F.coalesce("posts", F.lit(0)).cast("long").alias("posts"), F.coalesce("published", F.lit(0)).cast("long").alias("published"),
+        F.col("_last.created_at").alias("last_post_at"), F.col("_last.title").alias("last_title"))
+
+
+def author_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members and posts kept as named tables; the report reads them after the later posts were appended.
+
+    The later load arrives as a table of its own, which is dropped once its rows are in.
+    """
+    posts, later = read_table(spark, data_dir, "posts"), F.col("created_at") >= F.lit(LATER_POSTS).cast("timestamp_ntz")
+    tables = NamedTables(spark)
+    tables.create("members", read_table(spark, data_dir, "members"), "member_id")
+    tables.create("posts", posts.where(~later | F.col("created_at").isNull()), "author_id")
+    tables.create("later_posts", posts.where(later), "author_id")
+    tables.append("posts", tables.read("later_posts"))
+    tables.drop("later_posts")
+    return author_report(tables.read("members"), tables.read("posts"))
+
+
+AUTHOR_TABLES_SQL = """
+SELECT m.member_id, count(p.post_id) AS posts, count(*) FILTER (coalesce(p.is_published, false)) AS published,
+       max(p.created_at) AS last_post_at,
+       (list({'t': p.title} ORDER BY p.created_at DESC, p.post_id DESC) FILTER (p.post_id IS NOT NULL))[1].t AS last_title
+FROM members m LEFT JOIN posts p ON p.author_id = m.member_id GROUP BY m.member_id
+"""
