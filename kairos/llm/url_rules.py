@@ -64,7 +64,7 @@ SITE_RULES = (
     site_rule("org/fr/", "allow"),
 )
 # Words of hosts that inform about a topic or guard against it.
-INFORMING = ("ac anti blocker care checker college edu education filter gov health help learning literacy "
+INFORMING = ("ac anti blocker care checker college edu education filter gov health help literacy "
              "prevention report research school stop therapy university")
 # Words that state a topic by themselves or together, and words that do so unless the host informs about it.
 TOPICS = {
