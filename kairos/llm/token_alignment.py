@@ -14,7 +14,6 @@ import os
 import re
 from collections.abc import Iterator
 from functools import cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -131,14 +130,14 @@ class Aligner:
         self.a, self.b, self.max_windows, self.windows = a, b, max_windows, {}
         self.sizes = a.lengths.tolist(), b.lengths.tolist()
 
-    def cuts(self, a: tuple[int, ...], b: tuple[int, ...]) -> tuple[list[int], list[int]]:
+    def cuts(self, ids_a: np.ndarray, ids_b: np.ndarray) -> tuple[list[int], list[int]]:
         """Token positions in both runs where tokens that start with a space begin at the same byte, and both ends."""
-        ids_a, ids_b = np.array(a), np.array(b)
         at_a, at_b = np.flatnonzero(self.a.spaced[ids_a]), np.flatnonzero(self.b.spaced[ids_b])
-        begin_a = (np.cumsum(self.a.lengths[ids_a]) - self.a.lengths[ids_a])[at_a]
-        begin_b = (np.cumsum(self.b.lengths[ids_b]) - self.b.lengths[ids_b])[at_b]
-        _, in_a, in_b = np.intersect1d(begin_a, begin_b, assume_unique=True, return_indices=True)
-        return [*at_a[in_a].tolist(), len(a)], [*at_b[in_b].tolist(), len(b)]
+        long_a, long_b = self.a.lengths[ids_a], self.b.lengths[ids_b]
+        begin_a, begin_b = (np.cumsum(long_a) - long_a)[at_a], (np.cumsum(long_b) - long_b)[at_b]
+        marked = np.zeros((2, long_a.sum() + 1), bool)
+        marked[0, begin_a], marked[1, begin_b] = True, True
+        return [*at_a[marked[1, begin_a]].tolist(), len(ids_a)], [*at_b[marked[0, begin_b]].tolist(), len(ids_b)]
 
     def align(self, text: str) -> tuple[int, int, str, np.ndarray] | None:
         """Token counts, groups and linked pairs of a whole text; None where a tokenizer does not keep its bytes."""
@@ -146,19 +145,23 @@ class Aligner:
         a, b, raw = self.a.encode(spaced), self.b.encode(text), spaced.encode()
         if not (self.a.spells(a, raw) and self.b.spells(b, raw)):
             return None
-        found, i, j = [], 0, 0
-        for k, m in zip(*self.cuts(a, b)):
+        ids_a, ids_b = np.array(a, np.uint32), np.array(b, np.uint32)
+        # a window's key is its ids, packed into bytes; the top bit tells the second tokenizer's from the first's
+        packed_a, packed_b = ids_a.tobytes(), (ids_b | np.uint32(1 << 31)).tobytes()
+        found, i, j, get = [], 0, 0, self.windows.get
+        for k, m in zip(*self.cuts(ids_a, ids_b)):
             if k == i:
                 continue
-            key = a[i:k], b[j:m]
-            window = self.windows.get(key)
+            key = packed_a[4 * i:4 * k] + packed_b[4 * j:4 * m]
+            window = get(key)
             if window is None:
                 if len(self.windows) >= self.max_windows:
                     self.windows.clear()
-                window = self.windows[key] = align_window(*key, *self.sizes)
+                groups, links = align_window(a[i:k], b[j:m], *self.sizes)
+                window = self.windows[key] = groups, np.array(links, np.int64).tobytes()
             found.append(window)
             i, j = k, m
-        pairs = np.fromiter(chain.from_iterable([w[1] for w in found]), np.int64)
+        pairs = np.frombuffer(b"".join([w[1] for w in found]), np.int64)
         return len(a), len(b), ";".join([w[0] for w in found]), pairs
 
 
