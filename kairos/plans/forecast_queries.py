@@ -18,6 +18,7 @@ from kairos.operators import forecasting as FC
 from kairos.operators import panel as P
 from kairos.operators import tuning as TU
 from kairos.operators.model_set import geometric_mean, naive, register_models, seasonal_naive
+from kairos.operators.vintages import replay_forecasts
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, HORIZON, load_panel, load_values
 from kairos.plans.shipment_queries import daily_route_panel, load_shipments
 from kairos.plans.trial_queries import load_trials
@@ -121,6 +122,34 @@ def multi_model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return naive.unionByName(arima)
 
 
+ORIGINS = [f"{year}-01-01" for year in range(2021, 2026)]
+
+
+def vintage_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Naive forecasts of five past years from the data known at the time and from today's: what late data costs."""
+    months = replay_forecasts(read_table(spark, data_dir, "series_points"), ORIGINS)
+    squared = lambda yhat: F.avg((F.col("y") - F.col(yhat)) ** 2)
+    return months.groupBy("series_id", "origin").agg(
+        F.max("known_ds").alias("known_ds"), F.max("yhat_known").alias("yhat_known"), F.max("yhat_final").alias("yhat_final"),
+        F.count(F.lit(1)).alias("n"), squared("yhat_known").alias("mse_known"), squared("yhat_final").alias("mse_final"))
+
+
+VINTAGE_BACKTEST_SQL = f"""
+WITH {CLEAN_PANEL_CTE},
+o AS (SELECT make_timestamp(y, 1, 1, 0, 0, 0) AS origin FROM range(2021, 2026) t(y)),
+known AS (
+  SELECT series_id, origin, max_by({{'ds': ds, 'y': y}}, {{'ds': ds, 'r': recorded_at, 'p': point_id}}) AS k
+  FROM series_points JOIN o ON ds < origin AND recorded_at < origin
+  WHERE y IS NOT NULL AND NOT isnan(y) AND ds = date_trunc('month', ds)::TIMESTAMP GROUP BY ALL
+),
+final AS (SELECT series_id, origin, max_by(y, ds) AS yhat FROM clean JOIN o ON ds < origin GROUP BY ALL)
+SELECT series_id, origin, k.ds AS known_ds, k.y AS yhat_known, f.yhat AS yhat_final, count(*) AS n,
+       avg((c.y - k.y) ** 2) AS mse_known, avg((c.y - f.yhat) ** 2) AS mse_final
+FROM known JOIN final f USING (series_id, origin) JOIN clean c USING (series_id)
+WHERE c.ds >= origin AND c.ds < origin + INTERVAL 12 MONTH GROUP BY ALL
+"""
+
+
 def forecast_model_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Three named models on every series from one SQL query; why a model failed is written as a table."""
     register_models(spark, "forecast_models", {"naive": naive, "seasonal_naive": seasonal_naive, "geometric_mean": geometric_mean}, HORIZON)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from kairos.operators import relational as R
 from kairos.operators.ranking import rank_in_groups
-from kairos.session import scratch_path
+from kairos.session import materialise, scratch_path
 from kairos.sources.named_tables import NamedTables
 from kairos.sources.tables import read_table
 
@@ -244,3 +244,53 @@ SELECT m.member_id, count(p.post_id) AS posts, count(*) FILTER (coalesce(p.is_pu
        (list({'t': p.title} ORDER BY p.created_at DESC, p.post_id DESC) FILTER (p.post_id IS NOT NULL))[1].t AS last_title
 FROM members m LEFT JOIN posts p ON p.author_id = m.member_id GROUP BY m.member_id
 """
+
+
+def merged_accounts(members: DataFrame) -> DataFrame:
+    """``member_id`` and ``stays``: which account of each e-mail address every account goes into.
+
+    Addresses are compared trimmed and in lower case. The account that joined first stays, then the smallest id; one
+    without an address stays by itself.
+    """
+    keyed = members.select("member_id", "joined_at", _address(F.col("email")).alias("email"))
+    first = keyed.where(F.col("email").isNotNull()).groupBy("email").agg(
+        F.min_by("member_id", F.struct("joined_at", "member_id")).alias("stays"))
+    return keyed.join(first, "email", "left").select("member_id", F.coalesce("stays", "member_id").alias("stays"))
+
+
+def _address(email):
+    return F.nullif(F.lower(F.trim(email)), F.lit(""))
+
+
+def member_merge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accounts that share an e-mail address merged into one, with the posts of all of them.
+
+    Which account went into which, and the posts under their new authors, are written as new tables in the
+    shared folder; the input tables stay as they are.
+    """
+    members, posts = read_table(spark, data_dir, "members"), read_table(spark, data_dir, "posts")
+    moves = materialise(merged_accounts(members), "merged-accounts")
+    order = F.struct("joined_at", "member_id")
+    known = lambda c: F.min_by(c, F.when(F.col(c).isNotNull(), order)).alias(c)
+    groups = members.join(moves, "member_id").groupBy("stays").agg(
+        F.min_by(F.struct("name", "joined_at", _address(F.col("email")).alias("email")), order).alias("_first"),
+        known("kana"), known("age"), known("prefecture"), F.count(F.lit(1)).alias("accounts"))
+    moved = materialise(posts.join(moves, F.col("author_id") == F.col("member_id"), "left").select(
+        *[F.coalesce("stays", "author_id").alias(c) if c == "author_id" else posts[c] for c in posts.columns]), "posts-snapshot")
+    written = moved.groupBy(F.col("author_id").alias("stays")).agg(F.count(F.lit(1)).alias("posts"))
+    return groups.join(written, "stays", "left").select(
+        F.col("stays").alias("member_id"), "_first.name", "kana", "_first.email", "age", "prefecture", "_first.joined_at", "accounts",
+        F.coalesce("posts", F.lit(0)).cast("long").alias("posts"))
+
+
+MEMBER_MERGE_SQL = """
+WITH m AS (SELECT *, nullif(lower(trim(email)), '') AS e FROM members),
+g AS (SELECT *, first_value(member_id) OVER (PARTITION BY coalesce('@' || e, member_id::VARCHAR) ORDER BY joined_at, member_id) AS stays FROM m),
+w AS (SELECT stays, count(*) AS posts FROM posts JOIN g ON author_id = member_id GROUP BY stays)
+SELECT stays AS member_id, (list(name ORDER BY joined_at, member_id))[1] AS name,
+       (list(kana ORDER BY joined_at, member_id) FILTER (kana IS NOT NULL))[1] AS kana, any_value(e) AS email,
+       (list(age ORDER BY joined_at, member_id) FILTER (age IS NOT NULL))[1] AS age,
+       (list(prefecture ORDER BY joined_at, member_id) FILTER (prefecture IS NOT NULL))[1] AS prefecture,
+       min(joined_at) AS joined_at, count(*) AS accounts, coalesce(any_value(posts), 0) AS posts
+FROM g LEFT JOIN w USING (stays) GROUP BY stays
+"""
