@@ -73,7 +73,6 @@ def test_tree_finds_the_lowest_nearest_entry(seed):
 def plain_alignment(rows):
     from sentencepiece import SentencePieceProcessor
     from tokenizers import Tokenizer
-    from tokenizers.decoders import ByteLevel
 
     folder = os.environ["TOKENIZER_DIR"]
     a, b = Tokenizer.from_file(os.path.join(folder, BYTE_MODEL)), SentencePieceProcessor(model_file=os.path.join(folder, PIECE_MODEL))
