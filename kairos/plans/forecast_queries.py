@@ -18,9 +18,10 @@ from kairos.operators import forecasting as FC
 from kairos.operators import panel as P
 from kairos.operators import tuning as TU
 from kairos.operators.model_set import geometric_mean, naive, register_models, seasonal_naive
+from kairos.operators.refresh import refresh_forecasts
 from kairos.operators.vintages import replay_forecasts
 from kairos.plans.panel_queries import CLEAN_PANEL_CTE, HORIZON, load_panel, load_values
-from kairos.plans.shipment_queries import daily_route_panel, load_shipments
+from kairos.plans.shipment_queries import daily_route_panel, distinct_shipments, load_shipments
 from kairos.plans.trial_queries import load_trials
 from kairos.session import materialise, scratch_path
 from kairos.sources.models import load_models, save_models
@@ -289,6 +290,23 @@ def route_cost_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.select("unique_id", "ds", "yhat")
 
 
+LATE_DELIVERIES = "2026-01-15"
+
+
+def route_forecast_refresh_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Route cost forecasts stored before the late deliveries came in, then refitted where these changed a route's days."""
+    shipments = read_table(spark, data_dir, "shipments")
+    store = scratch_path(spark, "route-forecasts")
+
+    def refresh(rows: DataFrame) -> DataFrame:
+        return refresh_forecasts(
+            daily_route_panel(distinct_shipments(rows)), store,
+            lambda panel: FC.auto_arima_forecasts(panel, 7, 28, FC.DAILY, key="unique_id"), "unique_id", ROUTE_MIN_DAYS)
+
+    refresh(shipments.where(F.col("loaded_at") < F.lit(LATE_DELIVERIES).cast("timestamp_ntz")))
+    return refresh(shipments)
+
+
 def route_cost_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trend, weekly and yearly season of every route's daily cost, and 28 days ahead with 80% intervals."""
     panel = daily_route_panel(load_shipments(spark, data_dir))
