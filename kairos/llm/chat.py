@@ -7,7 +7,7 @@ conversation of any length is spread over tasks and never gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kairos.llm.common import only_columns
@@ -17,18 +17,27 @@ UNNAMED = "unknown"
 START, END = "<|im_start|>", "<|im_end|>"
 
 
+def plain(text: Column) -> Column:
+    """``text`` without chat markup: every ``<|`` gets a backslash inside, and one more if it has some already.
+
+    Taking one backslash out of each such place restores the text.
+    """
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
 def rotate_perspectives(conversations: DataFrame) -> DataFrame:
     """Rendered turns of every conversation for each of its speakers.
 
     ``rendered`` is the turn in chat markup; the turns of one ``(conv_id, perspective)`` in order of
     ``turn`` make up the dialogue. ``trained`` marks the assistant's turns, and of those the characters
     from ``mask_start`` on, ``mask_length`` of them, count for the loss: the text and its end mark.
-    System turns are context, not a participant. A null or blank role speaks as ``unknown``; a null text
+    Markup inside a text or name is written as plain text, and a name takes one line, so that no message
+    can open a turn. System turns are context, not a participant. A null or blank role speaks as ``unknown``; a null text
     is empty; a turn without a conversation id is a dialogue of its own; repeated turns stay repeated.
     """
     role = F.coalesce(F.nullif(F.trim("role"), F.lit("")), F.lit(UNNAMED))
     turns = only_columns(conversations, "conv_id", "turn", "role", "text").select(
-        "conv_id", "turn", role.alias("speaker"), F.coalesce("text", F.lit("")).alias("text"))
+        "conv_id", "turn", role.alias("speaker"), plain(F.coalesce("text", F.lit(""))).alias("text"))
     named = turns.where(F.col("conv_id").isNotNull())
     speakers = named.where(F.col("speaker") != CONTEXT_ROLE).select(
         "conv_id", F.col("speaker").alias("perspective")).distinct()
@@ -38,7 +47,7 @@ def rotate_perspectives(conversations: DataFrame) -> DataFrame:
                .when(F.col("speaker") == F.col("perspective"), "assistant").otherwise("user"))
     out = seen.withColumn("role", as_role).withColumn("name", F.when(F.col("role") == "user", F.col("speaker")))
     head = F.concat(F.lit(START), F.col("role"),
-                    F.coalesce(F.concat(F.lit(" name="), F.col("name")), F.lit("")), F.lit("\n"))
+                    F.coalesce(F.concat(F.lit(" name="), plain(F.regexp_replace("name", r"\s+", " "))), F.lit("")), F.lit("\n"))
     trained = F.col("role") == "assistant"
     return out.select(
         "conv_id", "perspective", "turn", "role", "name",
