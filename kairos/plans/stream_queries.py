@@ -9,10 +9,12 @@ from kairos.streaming.shipments import run_daily_totals
 
 
 def ingest_shipments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Streams the shipments files of ``data_dir`` into daily route totals and returns the table."""
+    """Streams the shipments files of ``data_dir`` into daily route totals and returns the table.
+
+    The pattern is part of the path, since a delivery is a single file or a folder of files with names of their own.
+    """
     root = scratch_path(spark, "shipment-stream")
-    return run_daily_totals(spark, data_dir, f"{root}/totals", f"{root}/checkpoint",
-                            glob="shipments*.parquet")
+    return run_daily_totals(spark, f"{data_dir.rstrip('/')}/shipments*.parquet", f"{root}/totals", f"{root}/checkpoint")
 
 
 INGEST_SHIPMENTS_STREAM_SQL = """

@@ -24,12 +24,9 @@ KEY = ["ship_date", "route"]
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def daily_totals_stream(spark: SparkSession, source: str, glob: str | None = None,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+def daily_totals_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming daily totals per (ship_date, normalised route) over distinct shipments."""
     reader = spark.readStream.schema(SCHEMAS["shipments"])
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     rows = reader.parquet(source)
@@ -83,11 +80,11 @@ def _upsert(table: str):
 
 
 def run_daily_totals(spark: SparkSession, source: str, table: str, checkpoint: str,
-                     glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None) -> DataFrame:
     """Processes every file available now, upserting totals into ``table``; resumable from ``checkpoint``."""
     if not spark.conf.get("spark.sql.streaming.stateStore.providerClass", "").endswith("RocksDBStateStoreProvider"):
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
-    stream = daily_totals_stream(spark, source, glob, max_files_per_trigger)
+    stream = daily_totals_stream(spark, source, max_files_per_trigger)
     query = (stream.writeStream.outputMode("update")
              .option("checkpointLocation", checkpoint)
              .foreachBatch(_upsert(table))

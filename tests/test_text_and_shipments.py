@@ -99,6 +99,16 @@ def test_stream_resumes_without_duplicates(spark, sf_small, tmp_path):
                      con, ST.INGEST_SHIPMENTS_STREAM_SQL)
 
 
+def test_stream_reads_a_folder_of_part_files(spark, sf_small, tmp_path):
+    folder = tmp_path / "shipments.parquet"
+    folder.mkdir()
+    table = pq.read_table(os.path.join(sf_small, "shipments.parquet"))
+    half = table.num_rows // 2
+    pq.write_table(table.slice(0, half), folder / "part-0.parquet")
+    pq.write_table(table.slice(half), folder / "part-1.parquet")
+    assert_same_rows(ST.ingest_shipments_stream(spark, str(tmp_path)), duck(sf_small), ST.INGEST_SHIPMENTS_STREAM_SQL)
+
+
 def test_clusters_nearest_centroid(spark, sf_small):
     import numpy as np
     rows = SQ.cluster_shipments(spark.read.parquet(os.path.join(sf_small, "shipments.parquet"))
