@@ -77,25 +77,28 @@ def leaf_shares(covers: list[float], follows: np.ndarray) -> np.ndarray:
 def tree_shap(tree: dict, X: np.ndarray, n_features: int):
     """Contributions (rows x features x outputs) and base values (outputs) of one tree.
 
-    One walk down the tree visits every leaf once, with the features on its way.
+    One walk down the tree visits every leaf once, with the features on its way. It is a loop, since a function
+    that calls itself would hold on to the arrays after its last call.
     """
     phi = np.zeros((X.shape[0], n_features, tree["value"].shape[1]))
     base = np.zeros(tree["value"].shape[1])
 
-    def visit(node: int, path: dict[int, tuple[float, np.ndarray]]) -> None:
+    ahead: list[tuple[int, dict[int, tuple[float, np.ndarray]]]] = [(0, {})]
+    while ahead:
+        node, path = ahead.pop()
         f = int(tree["feature"][node])
         if f >= 0:
             lower = X[:, f] <= tree["threshold"][node]
             children = tree["left"][node], tree["right"][node]
             total = sum(tree["cover"][c] for c in children)
             share, follows = path.get(f, (1.0, True))
-            for child, goes in zip(children, (lower, ~lower)):
-                visit(child, path | {f: (share * (tree["cover"][child] / total if total else 0.5), follows & goes)})
-            return
+            for child, goes in zip(children[::-1], (~lower, lower)):
+                ahead.append((child, path | {f: (share * (tree["cover"][child] / total if total else 0.5), follows & goes)}))
+            continue
         value, covers = tree["value"][node], [share for share, _ in path.values()]
         base[:] += math.prod(covers) * value
         if not path or not len(X):
-            return
+            continue
         follows = np.stack([goes for _, goes in path.values()], 1)
         m = len(covers)
         if m < 20 and 1 << m < len(X):  # fewer patterns than rows
@@ -105,8 +108,6 @@ def tree_shap(tree: dict, X: np.ndarray, n_features: int):
             shares = leaf_shares(covers, follows.astype(float))
         for i, feature in enumerate(path):
             phi[:, feature] += shares[:, i, None] * value
-
-    visit(0, {})
     return phi, base
 
 
@@ -124,8 +125,13 @@ def tree_output(tree: dict, X: np.ndarray) -> np.ndarray:
 
 
 def forest_shap(trees: list[dict], X: np.ndarray, n_features: int):
-    phis, bases = zip(*(tree_shap(t, X, n_features) for t in trees))
-    return np.mean(phis, axis=0), np.mean(bases, axis=0)
+    """Means over the trees; they are added up one by one, so that memory does not grow with the forest."""
+    phi, base = tree_shap(trees[0], X, n_features)
+    for tree in trees[1:]:
+        more, level = tree_shap(tree, X, n_features)
+        phi += more
+        base += level
+    return phi / len(trees), base / len(trees)
 
 
 SHAP_SCHEMA = T.StructType([

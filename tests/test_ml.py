@@ -109,3 +109,20 @@ def test_ticket_classes(spark, sf_mid):
     assert tests["logistic"] == tests["boosting"] and len(rows) == 2 * len(tests["logistic"])
     most = rows["label"].value_counts(normalize=True).max()
     assert (rows.assign(hit=rows["label"] == rows["prediction"]).groupby("model")["hit"].mean() > most + 0.1).all()
+
+
+def test_forest_contributions_need_no_more_memory_than_a_small_one():
+    import tracemalloc
+
+    from kairos.ml.explain import forest_shap
+    tree = {"feature": np.array([0, -1, -1]), "threshold": np.zeros(3), "left": np.array([1, -1, -1]),
+            "right": np.array([2, -1, -1]), "value": np.array([[0.5, 0.5], [1.0, 0.0], [0.0, 1.0]]),
+            "cover": np.array([4.0, 2.0, 2.0])}
+    X = np.random.default_rng(0).normal(size=(5000, 10))
+    peaks = []
+    for trees in ([tree] * 3, [tree] * 60):
+        tracemalloc.start()
+        forest_shap(trees, X, 10)
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.5 * peaks[0]
