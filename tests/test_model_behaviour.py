@@ -58,6 +58,12 @@ def test_short_series_fail_instead_of_forecasting_zero():
     assert np.all(ahead > 100)
 
 
+def test_more_weights_than_observations_can_be_fitted():
+    y = np.random.default_rng(4562).normal(100, 20, 25).round()  # made up; its equations have no solution in weights
+    dates = pd.date_range("2020-01-01", periods=25, freq="MS")
+    assert np.allclose(AD.point_forecast(AD.fit_additive(dates, y), dates), y, atol=1e-3)
+
+
 def test_regression_keeps_the_whole_slope():
     rng, slopes = np.random.default_rng(3), []
     for _ in range(20):
