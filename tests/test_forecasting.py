@@ -190,3 +190,19 @@ def test_arima_log_summary_agrees_with_the_search(spark, sf_small):
         else:
             assert r["best_score"] <= r["median_score"] <= r["worst_score"]
             assert math.isclose(r["best_score"], best[sid]["best_score"], rel_tol=1e-12)
+
+
+def test_arima_trials_share_their_fits(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
+    from kairos.models import arima as AR
+    from kairos.operators import tuning as TU
+    fitted, fit_order = [], AR.fit_order
+    monkeypatch.setattr(AR, "fit_order", lambda y, order: fitted.append(order) or fit_order(y, order))
+    rows = pd.DataFrame({"series_id": "a", "ds": pd.date_range("2018-01-01", periods=72, freq="MS"),
+                         "y": np.random.default_rng(0).normal(100, 10, 72).cumsum()})
+    trials = TU.arima_trials()
+    together = TU.search_arima(rows, trials)
+    assert len(fitted) == len(set(fitted))
+    assert together["score"].tolist() == [TU.search_arima(rows, [t])["score"].iloc[0] for t in trials]
