@@ -64,6 +64,31 @@ def test_more_weights_than_observations_can_be_fitted():
     assert np.allclose(AD.point_forecast(AD.fit_additive(dates, y), dates), y, atol=1e-3)
 
 
+def test_models_fitted_together_equal_single_fits_and_share_their_steps(monkeypatch):
+    rng, solve, systems = np.random.default_rng(5), np.linalg.solve, []
+    y = 200 + 2 * np.arange(84.0) + 10 * np.sin(np.arange(84) * np.pi / 6) + rng.normal(0, 5, 84)
+    x = rng.normal(size=(84, 2))
+    settings = [dataclasses.replace(AD.AdditiveSettings(), changepoint_prior_scale=0.02 * i, n_changepoints=20 + i % 4,
+                                    seasonality_mode=["additive", "multiplicative"][i % 2]) for i in range(1, 13)]
+    tasks = [(MONTHS[:n], y[:n], x[:n], one) for n in (30, 72, 84) for one in settings]
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: systems.append(len(a)) or solve(a, b))
+    single = [AD.fit_additive(*task) for task in tasks]
+    alone = len(systems)
+    together = AD.fit_together(tasks)
+    assert len(systems) - alone < alone / 2
+    for a, b, (ds, _, X, _) in zip(single, together, tasks):
+        assert np.allclose(AD.point_forecast(a, ds, X), AD.point_forecast(b, ds, X), rtol=1e-5)
+        assert np.isclose(a.sigma, b.sigma, rtol=1e-4)
+
+
+def test_one_failing_model_leaves_the_others_alone():
+    y = 100 + np.arange(84.0)
+    broken = np.where(np.arange(84) == 7, np.inf, y)  # made up
+    good, bad = AD.fit_together([(MONTHS, y, None, AD.AdditiveSettings()), (MONTHS, broken, None, AD.AdditiveSettings())])
+    assert np.allclose(AD.point_forecast(good, MONTHS), y, rtol=1e-3)
+    assert np.isnan(AD.point_forecast(bad, MONTHS)).all()
+
+
 def test_regression_keeps_the_whole_slope():
     rng, slopes = np.random.default_rng(3), []
     for _ in range(20):
