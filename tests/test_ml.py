@@ -111,6 +111,20 @@ def test_ticket_classes(spark, sf_mid):
     assert (rows.assign(hit=rows["label"] == rows["prediction"]).groupby("model")["hit"].mean() > most + 0.1).all()
 
 
+def test_forest_rows_are_spread_over_tasks_in_a_fixed_order(spark):
+    from kairos.ml.classifiers import in_shards
+    rows = spark.range(1000).selectExpr("id", "id % 3 AS pclass", "if(id % 2 = 0, null, id) AS fare")
+    shards = in_shards(rows, 100).rdd.glom().collect()
+    assert sum(map(len, shards)) == 1000 and max(map(len, shards)) < 200
+    assert shards == in_shards(rows.repartition(7, "pclass"), 100).rdd.glom().collect()
+
+
+def test_missing_ages_are_filled_without_a_shuffle_by_class(spark, sf_small):
+    from kairos.plans.passenger_queries import feature_frame, load_passengers
+    plan = feature_frame(load_passengers(spark, sf_small))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
+
+
 def test_forest_contributions_need_no_more_memory_than_a_small_one():
     import tracemalloc
 
