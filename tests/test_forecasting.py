@@ -206,3 +206,41 @@ def test_arima_trials_share_their_fits(monkeypatch):
     together = TU.search_arima(rows, trials)
     assert len(fitted) == len(set(fitted))
     assert together["score"].tolist() == [TU.search_arima(rows, [t])["score"].iloc[0] for t in trials]
+
+
+def test_series_searched_side_by_side_get_the_results_they_get_alone(monkeypatch):
+    from kairos.operators import tuning as TU
+    fitted, fit_orders = [], AR.fit_orders
+    monkeypatch.setattr(AR, "fit_orders", lambda tasks: fitted.append(tasks) or fit_orders(tasks))
+    rng = np.random.default_rng(3)
+    series = [pd.DataFrame({"series_id": name, "ds": pd.date_range("2018-01-01", periods=n, freq="MS"),
+                            "y": rng.normal(100, 10, n).cumsum()}) for name, n in [("a", 72), ("b", 90), ("c", 20)]]
+    series.append(series[0].assign(series_id="level", y=5.0))
+    trials = TU.arima_trials(20)
+    together = TU.search_arima_together([*series, series[0].head(12)], trials)
+    asked = [(id(history), order) for tasks in fitted for history, order in tasks]
+    assert len(asked) == len(set(asked)) > len(fitted) * 4
+    alone = pd.concat([TU.search_arima(rows, trials) for rows in series], ignore_index=True)
+    assert together["series_id"].tolist() == alone["series_id"].tolist() and np.isfinite(together["score"]).any()
+    assert np.allclose(together["score"], alone["score"], rtol=1e-9)
+
+
+def test_series_reach_a_side_by_side_fit_whole(spark):
+    from kairos.operators import forecasting as FC
+    days = spark.range(30_000).selectExpr("if(id % 7 = 0, null, concat('s', id % 7)) series_id",
+                                          "timestamp_ntz '2020-01-01' + make_dt_interval(int(id)) ds")
+    seen = FC.side_by_side(days, lambda series: pd.DataFrame(
+        [(rows["series_id"].iloc[0], len(rows), rows["ds"].is_monotonic_increasing, len(series)) for rows in series]),
+        "series_id string, n long, sorted boolean, many int", many=2).collect()
+    assert sorted((r["series_id"] or "", r["n"]) for r in seen) == sorted(
+        ("" if i == 0 else f"s{i}", len(range(i, 30_000, 7))) for i in range(7))
+    assert all(r["sorted"] and r["many"] <= 2 for r in seen)
+
+
+def test_a_side_by_side_fit_after_a_window_keeps_every_task(spark):
+    from pyspark.sql import Window
+    days = spark.range(400).selectExpr("cast(id % 50 as string) series_id", "timestamp_ntz '2020-01-01' ds")
+    counted = days.withColumn("n", F.count("*").over(Window.partitionBy("series_id")))
+    tasks = FC.side_by_side(counted, lambda series: pd.DataFrame({"n": [len(series)]}), "n int")
+    parts = tasks.select(F.spark_partition_id().alias("task")).distinct().count()
+    assert parts > 1
