@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from kairos.operators import hierarchy as H
@@ -177,3 +179,20 @@ def test_a_cut_of_a_grown_budget_does_not_undo_the_growth(spark):
     quarters = spark.createDataFrame(rows, "level string, unique_id string, ds string, y double, advertisement_spend double, "
                                      "is_holiday int").withColumn("ds", F.col("ds").cast("timestamp_ntz"))
     assert all(1500 < r["base"] < 2100 for r in J.forecast_planned_quarters(quarters).collect())
+
+
+def test_arima_job_gives_series_side_by_side_what_each_gets_alone():
+    months = pd.date_range("2015-01-01", periods=60, freq="MS")
+    y = np.random.default_rng(8).normal(100, 5, 60).cumsum()
+    setting = '{"D": 0, "d": 1, "max_p": 2, "max_q": 2, "season_length": 1}'
+    series = [pd.DataFrame({"series_id": name, "ds": months[:n], "y": y[:n], "best_params": params, "best_score": score})
+              for name, n, params, score in [("short", 20, None, None), ("good", 60, setting, 1.0),
+                                             ("unfit", 50, setting, np.inf), ("other", 48, setting, 2.0)]]
+    together = J._arima_many(series)
+    alone = pd.concat([J._arima_many([one]) for one in series])
+    columns = ["series_id", "kind", "ds", "status", "params"]
+    assert (together[columns].astype(str).sort_values(columns).to_numpy() == alone[columns].astype(str).sort_values(columns).to_numpy()).all()
+    status = together[together["kind"] == "metric"].set_index("series_id")["status"].to_dict()
+    assert status == {"short": "too_short", "good": "ok", "unfit": "failed", "other": "ok"}
+    assert together.query("kind == 'forecast'").groupby("series_id").size().to_dict() == {"good": 12, "other": 12, "unfit": 12}
+    assert np.allclose(together["yhat"].dropna().sort_values(), alone["yhat"].dropna().sort_values(), rtol=1e-9)
