@@ -149,3 +149,36 @@ def test_refit_covers_every_series(spark, sf_mid):
     assert rows.groupBy("series_id").count().where("count != 12").count() == 0
     long_enough = load_panel(spark, sf_mid).groupBy("series_id").count().where("count >= 2").count()
     assert rows.select("series_id").distinct().count() == long_enough
+
+
+def test_leaps_and_shared_steps_spare_linear_systems(monkeypatch):
+    from kairos.operators import tuning as TU
+    solve, systems = np.linalg.solve, []
+    monkeypatch.setattr(np.linalg, "solve", lambda a, b: systems.append(len(a)) or solve(a, b))
+    rng, t = np.random.default_rng(8), np.arange(84.0)
+    series = [pd.DataFrame({"series_id": name, "ds": MONTHS, "y": 200 + 3 * t + 4 * np.maximum(t - 40, 0)
+                            + 20 * np.sin(t * np.pi / 6) + rng.normal(0, 9, 84)}) for name in "abc"]
+    trials = TU.additive_trials(12)
+
+    def search(some):
+        systems.clear()
+        return TU.search_additive_together(some, trials, []), len(systems), sum(systems)
+
+    together, calls, solved = search(series)
+    alone = [search([one]) for one in series]
+    assert together["series_id"].tolist() == list(np.repeat(list("abc"), 12))
+    assert np.allclose(together["score"], pd.concat([rows for rows, _, _ in alone])["score"], rtol=1e-6)
+    assert calls < 0.6 * sum(n for _, n, _ in alone)
+    monkeypatch.setattr(AD, "LONGEST_LEAP", 1.0)  # as if no fit ever leapt
+    slow, _, more = search(series)
+    assert solved < 0.7 * more
+    assert np.allclose(together["score"], slow["score"], rtol=0.02)
+
+
+def test_a_series_that_cannot_be_searched_leaves_the_others_alone():
+    from kairos.operators import tuning as TU
+    good = pd.DataFrame({"series_id": "good", "ds": MONTHS, "y": 100.0 + np.arange(84) % 12})
+    broken = good.assign(series_id="broken", y=["no number"] * 84)  # made up, so that reading it raises an error
+    rows = TU.search_additive_together([broken, good, good.head(20)], TU.additive_trials(2), [])
+    assert rows["series_id"].tolist() == ["broken", "broken", "good", "good"]
+    assert rows["state"].tolist() == ["FAIL", "FAIL", "COMPLETE", "COMPLETE"]
