@@ -53,14 +53,17 @@ def _versions(spark: SparkSession, table: str) -> list[int]:
 
 
 def read_totals(spark: SparkSession, table: str, before: int | None = None) -> DataFrame | None:
-    """The newest totals of every date, or those known before version ``before``."""
+    """The newest totals of every date, or those known before version ``before``.
+
+    The list of newest versions has one row per date, so it is sent to every task and the totals stay where they are.
+    """
     versions = [v for v in _versions(spark, table) if before is None or v < before]
     if not versions:
         return None
     rows = spark.read.option("basePath", table).parquet(*[f"{table}/v={v:012d}" for v in versions])
     newest = rows.groupBy("ship_date").agg(F.max("v").alias("v"))
     same = F.col("r.ship_date").eqNullSafe(F.col("n.ship_date")) & (F.col("r.v") == F.col("n.v"))
-    return rows.alias("r").join(newest.alias("n"), same, "left_semi").drop("v")
+    return rows.alias("r").join(F.broadcast(newest).alias("n"), same, "left_semi").drop("v")
 
 
 def _upsert(table: str):
@@ -69,7 +72,7 @@ def _upsert(table: str):
         merged, current = changed, read_totals(batch.sparkSession, table, before=batch_id)
         if current is not None:
             dates = changed.select(F.col("ship_date").alias("_date")).distinct()
-            touched = current.join(dates, F.col("ship_date").eqNullSafe(F.col("_date")), "left_semi")
+            touched = current.join(F.broadcast(dates), F.col("ship_date").eqNullSafe(F.col("_date")), "left_semi")
             routes = changed.select(F.col("ship_date").alias("_date"), F.col("route").alias("_route"))
             rest = touched.join(routes, F.col("ship_date").eqNullSafe(F.col("_date"))
                                 & F.col("route").eqNullSafe(F.col("_route")), "left_anti")

@@ -148,6 +148,24 @@ def test_replayed_batch_rewrites_only_its_own_version(spark, tmp_path):
     assert spark.read.parquet(f"{table}/v=000000000001").where(F.col("ship_date") == day[1]).count() == 0
 
 
+def test_totals_stay_in_place_when_the_newest_are_picked(spark, tmp_path):
+    from kairos.streaming.shipments import _upsert, read_totals
+    table, threshold = str(tmp_path / "totals"), "spark.sql.autoBroadcastJoinThreshold"
+    batch = lambda *rows: spark.createDataFrame([(*row, 1.0, 1.0, 1, 1.0) for row in rows], "ship_date date, route string, shipments long, "
+                                                "weight double, volume double, trucks long, cost double")
+    day, before = dt.date(2024, 1, 1), spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a table of any size
+    try:
+        _upsert(table)(batch((None, "a", 1), (None, None, 2), (day, None, 3), (day, "b", 4)), 0)
+        _upsert(table)(batch((None, None, 5), (day, "c", 6)), 1)
+        totals = read_totals(spark, table)
+        assert "SortMergeJoin" not in totals._jdf.queryExecution().executedPlan().toString()
+        assert {(r.ship_date, r.route, r.shipments) for r in totals.collect()} == {
+            (None, "a", 1), (None, None, 5), (day, None, 3), (day, "b", 4), (day, "c", 6)}
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_storage_error_is_not_an_empty_table(spark):
     from kairos.streaming.shipments import read_totals
     with pytest.raises(Exception):
