vintage_backtest_job: clean the panel before repeating it for every origin

Symptom: Replaying past forecasts shuffled many times the size of the delivered points, and more with every further origin.
Evidence: Each point was copied to all origins after it, and only then was the latest revision of a month chosen: 220,238 points became two shuffles of over 700,000 rows, 41 of the 58 MB.
Fix: The latest revision is chosen first, once for each stretch between two origins, and the result is then repeated for the origins it is valid for. Today's panel is cleaned once and serves both the final forecasts and the scores.
Effect: at 1 GB of input CPU 457 -> 318 s, shuffle 0.70 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.16 -> 0.11 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 173 -> 173 MB; at 6 GB of input CPU 1263 -> 853 s, shuffle 4.28 -> 2.01 GB, spill 0.00 -> 0.00 GB, read 0.98 -> 0.63 GB, longest task 22 -> 10 s, peak JVM execution memory of a task 419 -> 252 MB; with hot keys, at 1 GB of input CPU 409 -> 394 s, shuffle 0.61 -> 0.31 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.10 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 171 -> 171 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kairos.operators.panel import clean_panel, future_months
@@ -14,13 +14,21 @@ Forecaster = Callable[[DataFrame, int], DataFrame]
 
 
 def panels_at(points: DataFrame, origins: list[str], known_only: bool) -> DataFrame:
-    """``(series_id, origin, ds, y)``: the clean panel before each origin, from the rows recorded by then or from all."""
-    dates = F.explode(F.array(*[F.lit(o).cast("timestamp_ntz") for o in origins]))
-    rows = points.select("series_id", "ds", "y", "recorded_at", "point_id", dates.alias("origin")).where(F.col("ds") < F.col("origin"))
+    """``(series_id, origin, ds, y)``: the clean panel before each origin, from the rows recorded by then or from all.
+
+    Rows are cleaned before they are repeated per origin. What is known of a month changes only where a new revision
+    comes in, so the latest row of each stretch between two origins serves until a later stretch has one too.
+    """
+    dates = F.array_distinct(F.array(*[F.lit(o).cast("timestamp_ntz") for o in origins]))
     if known_only:
-        rows = rows.where(F.col("recorded_at") < F.col("origin"))
-    both = rows.withColumn("series_id", F.struct("series_id", "origin"))
-    return clean_panel(both, keep=["y"]).select("series_id.*", "ds", "y")
+        first = F.array_min(F.filter(dates, lambda o: (F.col("ds") < o) & (F.col("recorded_at") < o)))
+        rows = points.withColumn("since", first).where(F.col("since").isNotNull())
+        revisions = clean_panel(rows.withColumn("series_id", F.struct("series_id", "since")), keep=["y"]).select("series_id.*", "ds", "y")
+        panel = revisions.withColumn("until", F.lead("since").over(Window.partitionBy("series_id", "ds").orderBy("since")))
+        valid = F.filter(dates, lambda o: (o >= F.col("since")) & (F.col("until").isNull() | (o < F.col("until"))))
+    else:
+        panel, valid = clean_panel(points, keep=["y"]), F.filter(dates, lambda o: F.col("ds") < o)
+    return panel.select("series_id", F.explode(valid).alias("origin"), "ds", "y")
 
 
 def repeat_last(panel: DataFrame, months: int) -> DataFrame:
