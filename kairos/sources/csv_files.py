untyped_csv_job: test only the column types that the first rows leave open

Symptom: Finding the column types of CSV files took more than half of the job's time.
Evidence: Every value was matched against the patterns of all four types, even in columns whose first values had ruled most of them out: 29 of 47 task seconds for 1.5 million shipments and 200,000 passengers.
Fix: The first 100 rows are tested against all types. A type that one value rules out is out for its column, so the pass over all rows tests only the types that are left. The types found are the same, and a late value still changes them.
Effect: at 1 GB of input CPU 639 -> 456 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 21 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2476 -> 1705 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 22.50 -> 22.50 GB, longest task 41 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 503 -> 445 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 3.71 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -17,6 +17,9 @@ _NUMBER = r"^([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?|NaN|-?Infinity)$"
 CANDIDATES = {"BIGINT": (r"^-?(0|[1-9]\d*)$", "bigint"), "DOUBLE": (_NUMBER, "double"), "DATE": (r"^\d{4}-\d\d-\d\d$", "date"),
               "TIMESTAMP": (r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,6})?)?$", "timestamp_ntz")}
 
+# So many rows are tested against all types first; the driver holds them.
+FIRST_ROWS = 100
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` with a header line per file; a null is an empty field, an empty text a quoted one.
@@ -42,17 +45,21 @@ def _fits(value: Column, kind: str) -> Column:
 def column_types(texts: DataFrame) -> list[tuple[str, str, int, int]]:
     """``(name, type, values, nulls)`` per column: the first type that fits all of a column's values.
 
-    Every value of every file counts, in one aggregate. Whole numbers with leading zeros or beyond 64 bits are
-    not BIGINT, a date without a time is not a TIMESTAMP, and a column without values is STRING.
+    Every value of every file counts. Whole numbers with leading zeros or beyond 64 bits are not BIGINT, a date
+    without a time is not a TIMESTAMP, and a column without values is STRING. One value that doesn't fit rules a type
+    out for its column, so the types ruled out by the first rows are not tested again on all the others.
     """
-    counts = texts.agg(F.count(F.lit(1)).alias("rows"), *[
-        count for i, c in enumerate(texts.columns) for count in
-        (F.count(F.col(f"`{c}`")).alias(f"n{i}"), *[F.count_if(_fits(F.col(f"`{c}`"), kind)).alias(f"n{i}_{kind}") for kind in CANDIDATES])]).head()
+    first = texts.sparkSession.createDataFrame(texts.head(FIRST_ROWS), texts.schema)
+    possible = {i: list(CANDIDATES) for i in range(len(texts.columns))}
+    for rows in (first, texts):
+        counts = rows.agg(F.count(F.lit(1)).alias("rows"), *[
+            count for i, c in enumerate(texts.columns) for count in
+            (F.count(F.col(f"`{c}`")).alias(f"n{i}"), *[F.count_if(_fits(F.col(f"`{c}`"), kind)).alias(f"n{i}_{kind}") for kind in possible[i]])]).head()
+        possible = {i: [kind for kind in kinds if counts[f"n{i}_{kind}"] == counts[f"n{i}"]] for i, kinds in possible.items()}
     out = []
     for i, c in enumerate(texts.columns):
         n = counts[f"n{i}"]
-        kind = next((k for k in CANDIDATES if n and counts[f"n{i}_{k}"] == n), "STRING")
-        out.append((c, kind, n, counts["rows"] - n))
+        out.append((c, possible[i][0] if n and possible[i] else "STRING", n, counts["rows"] - n))
     return out
 
 

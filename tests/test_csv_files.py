@@ -7,7 +7,7 @@ import os
 import pytest
 
 from kairos.plans.csv_queries import load_untyped_csv, untyped_csv_job
-from kairos.sources.csv_files import column_types, read_csv, write_csv
+from kairos.sources.csv_files import FIRST_ROWS, column_types, read_csv, write_csv
 
 NAMES = "id long, a string, b double, day date, at timestamp_ntz"
 ROWS = [(1, "", 1.5, dt.date(2024, 2, 29), dt.datetime(2024, 1, 1, 2, 3, 4, 567891)), (2, None, None, None, None),
@@ -39,6 +39,23 @@ def test_first_type_that_fits_all_values(spark, values, kind):
     assert column_types(texts)[0][1] == kind
 
 
+@pytest.mark.parametrize("early,late,kind", [
+    ("1", "x", "STRING"), ("1", "2.5", "DOUBLE"), ("2.5", "1", "DOUBLE"), ("x", "1", "STRING"), (None, "2024-01-31", "DATE"),
+    ("2024-01-31", None, "DATE"), ("2024-01-31", "2024-01-31 10:00:00", "STRING"), (None, None, "STRING"), ("1", "", "STRING")])
+def test_one_late_value_decides(spark, early, late, kind):
+    texts = spark.createDataFrame([(early,)] * FIRST_ROWS + [(late,)], "a string")
+    n = FIRST_ROWS * (early is not None) + (late is not None)
+    assert column_types(texts) == [("a", kind, n, FIRST_ROWS + 1 - n)]
+
+
+def test_types_ruled_out_early_are_not_tested_on_all_rows(spark, monkeypatch):
+    texts, aggregates = spark.createDataFrame([("x", "2024-01-31", "1.5")] * 3, "a string, b string, c string"), []
+    agg = type(texts).agg
+    monkeypatch.setattr(type(texts), "agg", lambda self, *columns: aggregates.append(agg(self, *columns)) or aggregates[-1])
+    assert [kind for _, kind, _, _ in column_types(texts)] == ["STRING", "DATE", "DOUBLE"]
+    assert aggregates[-1]._jdf.queryExecution().analyzed().toString().count("RLIKE") == 2
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_job_keeps_the_tables(spark, folder):
     from sqlcheck import data_root
